@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagewise.operators import cleaning, edit, sketches
+from stagewise.operators import bom, cleaning, edit, sketches
 from stagewise.plans import item_checks as C
 from stagewise.plans.item_checks import ItemContext
 from stagewise.plans.staging import (
@@ -18,12 +18,14 @@ from stagewise.plans.staging import (
     clone_item_batch_table,
     stage_frame,
     stage_item_table,
+    staged_bom,
+    staged_items,
 )
 from stagewise.sources.tables import read_table
 
 # Batches that the batch-copy jobs take when none is given.
 DEFAULT_ITEM_BATCH = "L000-00001"
-DEFAULT_BOM_BATCH = "B000-00001"
+DEFAULT_BOM_BATCH = "B000-00000"
 
 
 def _ctx(spark: SparkSession, data_dir: str) -> ItemContext:
@@ -275,3 +277,39 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _ctx(spark, data_dir).s
     return sketches.length_quantiles(s, [c for c, t in s.dtypes if t == "string"])
 
+
+
+# --- bill of materials ----------------------------------------------------------
+
+
+def bom_orphan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged BOM lines whose child is neither a staged item nor in the master."""
+    b = staged_bom(spark, data_dir)
+    known = [staged_items(spark, data_dir).select("TC_ID"), read_table(spark, data_dir, "master_items").select(F.upper("tc_id"))]
+    out = bom.orphan_lines(b, known)
+    return out.select(*[F.col(c).alias(c.lower()) for c in ("LOAD_ID", "PARENT_TC_ID", "CHILD_TC_ID", "SEQ_NO")])
+
+
+def bom_bad_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged BOM lines whose quantity is not a positive decimal number."""
+    out = bom.bad_quantities(staged_bom(spark, data_dir))
+    return out.select(*[F.col(c).alias(c.lower()) for c in ("LOAD_ID", "PARENT_TC_ID", "CHILD_TC_ID", "QUANTITY")])
+
+
+def bom_lines_staged_twice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """BOM lines repeating parent, revision (any case), find number and child within a load."""
+    b = staged_bom(spark, data_dir)
+    keys = [F.col("LOAD_ID"), F.col("PARENT_TC_ID"), F.upper("PARENT_REVISION"), F.col("SEQ_NO"), F.col("CHILD_TC_ID")]
+    out = bom.repeated_lines(b, keys)
+    cols = ("LOAD_ID", "PARENT_TC_ID", "PARENT_REVISION", "SEQ_NO", "CHILD_TC_ID", "QUANTITY")
+    return out.select(*[F.col(c).alias(c.lower()) for c in cols], "cnt")
+
+
+def bom_cycle_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items on a loop of the staged BOM structure (they would contain themselves)."""
+    return bom.cycle_members(bom.bom_edges(staged_bom(spark, data_dir)))
+
+
+def bom_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth of every item of the staged BOM structure below its nearest top assembly."""
+    return bom.levels(bom.bom_edges(staged_bom(spark, data_dir)))
