@@ -21,7 +21,11 @@ from stagewise.plans.staging import (
     staged_bom,
     staged_items,
 )
+from stagewise.plans.item_pack import CHANGE_RULES, ITEM_PACK
+from stagewise.plans.packs import append_audit_log, run_pack, summarize_pack
+from stagewise.sinks.loader import HEADER, write_loader_input
 from stagewise.sources.tables import read_table
+from stagewise.workspace import fresh_path
 
 # Batches that the batch-copy jobs take when none is given.
 DEFAULT_ITEM_BATCH = "L000-00001"
@@ -313,3 +317,52 @@ def bom_cycle_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def bom_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth of every item of the staged BOM structure below its nearest top assembly."""
     return bom.levels(bom.bom_edges(staged_bom(spark, data_dir)))
+
+
+# --- rule pack ------------------------------------------------------------------
+
+
+def pack_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the 54-rule item pack over the staged items; append and return the audit rows.
+
+    The staged table is written once and read back persisted, so every rule
+    scans the same materialised rows.
+    """
+    staged = stage_item_table(spark, data_dir).frame.persist()
+    try:
+        ctx = ItemContext(spark, data_dir, staged=staged)
+        run = run_pack(spark, ITEM_PACK, ctx, table_name="ITEM_STAGE", mode="REPORT", package="ITEM_LOAD")
+        append_audit_log(run)
+    finally:
+        staged.unpersist()
+    return run.log
+
+
+def summarize_item_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item pack's counting rules as (rule, group, count); writes nothing."""
+    return summarize_pack(ITEM_PACK, _ctx(spark, data_dir))
+
+
+def loader_input_files(spark: SparkSession, data_dir: str, directory: str | None = None) -> DataFrame:
+    """Write the change records as loader input files, one per non-empty change rule.
+
+    Files go to ``directory`` (by default a new folder below the shared root).
+    Returns one row per line: the header, then each record's line.
+    """
+    ctx = _ctx(spark, data_dir)
+    directory = directory or fresh_path(spark, "loader_inputs")
+    parts = []
+    for rule in CHANGE_RULES:
+        records = getattr(C, rule)(ctx).select("inp")
+        written = write_loader_input(records, directory, rule)
+        if written is None:
+            continue
+        name, _ = written
+        header = spark.createDataFrame([(name, HEADER)], "file_name string, line string")
+        parts.append(header.unionByName(records.select(F.lit(name).alias("file_name"), F.col("inp").alias("line"))))
+    if not parts:
+        return spark.createDataFrame([], "file_name string, line string")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
