@@ -24,6 +24,10 @@ from stagewise.plans.staging import (
 from stagewise.plans.item_pack import CHANGE_RULES, ITEM_PACK
 from stagewise.plans.packs import append_audit_log, run_pack, summarize_pack
 from stagewise.sinks.loader import HEADER, write_loader_input
+from stagewise.plans.loads import export_workbooks
+from stagewise.sinks.tables import write_table
+from stagewise.sources.extract import extract_sources, table_slices
+from stagewise.sources.files import read_workbooks
 from stagewise.sources.tables import read_table
 from stagewise.workspace import fresh_path
 
@@ -366,3 +370,47 @@ def loader_input_files(spark: SparkSession, data_dir: str, directory: str | None
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --- sources, extracts and exports ----------------------------------------------
+
+# The site extract: every column of the site's rows.
+SITE_EXTRACT = "SELECT * FROM {source}"
+
+
+def consolidate_site_items(
+    spark: SparkSession, data_dir: str, sources: str | list[str] = "all", target: str = "site_items"
+) -> DataFrame:
+    """Run the site extract on every site source (in parallel) and write the union to ``target``.
+
+    Unknown or failing sources are reported and skipped; if none answers the
+    job fails. Column types are kept, and ``source`` records the site.
+    """
+    master = read_table(spark, data_dir, "master_items")
+    registry = table_slices(master, "site")
+    combined, report = extract_sources(spark, SITE_EXTRACT, registry, fresh_path(spark, "extract"), wanted=sources)
+    name = write_table(cleaning.map_source_types(combined), target)
+    return spark.table(name)
+
+
+def rows_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows each site source contributes to the consolidated item extract (all sources).
+
+    Every site source is the slice of the master with that site, so the
+    contribution of each is counted in one scan of the master.
+    """
+    master = read_table(spark, data_dir, "master_items")
+    return master.groupBy("site").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def export_staged_workbooks(spark: SparkSession, data_dir: str, directory: str | None = None) -> DataFrame:
+    """Export the staged items as workbooks, one per partition, and return them read back.
+
+    Files go to ``directory`` (by default a new folder below the shared root);
+    reading them back with every cell as text checks the round trip.
+    """
+    directory = directory or fresh_path(spark, "exports", "item_stage")
+    export_workbooks(staged_items(spark, data_dir), directory, freeze_cols=1)
+    read = read_workbooks(spark, directory, sheets="all")
+    read.release()
+    return read.frame
