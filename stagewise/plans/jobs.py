@@ -29,6 +29,7 @@ from stagewise.sinks.tables import write_table
 from stagewise.sources.extract import extract_sources, table_slices
 from stagewise.sources.files import read_workbooks
 from stagewise.sources.tables import read_table
+from stagewise.streaming.staging import profile_stream, read_profile, stage_stream
 from stagewise.workspace import fresh_path
 
 # Batches that the batch-copy jobs take when none is given.
@@ -414,3 +415,26 @@ def export_staged_workbooks(spark: SparkSession, data_dir: str, directory: str |
     read = read_workbooks(spark, directory, sheets="all")
     read.release()
     return read.frame
+
+
+# --- streaming ------------------------------------------------------------------
+
+
+def stream_stage_items(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Stage the item staging files as a stream (all files available now) and return the output.
+
+    ``base`` holds the output and the checkpoint; rerunning with the same base
+    resumes where the previous run stopped.
+    """
+    base = base or fresh_path(spark, "streams", "stage_items")
+    stage_stream(spark, data_dir, f"{base}/staged", f"{base}/checkpoint", glob="item_staging.parquet")
+    return spark.read.parquet(f"{base}/staged")
+
+
+def stream_batch_profile(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Keep the per-load-batch profile as item staging files stream in; return the profile."""
+    base = base or fresh_path(spark, "streams", "batch_profile")
+    profile_stream(
+        spark, data_dir, f"{base}/summaries", f"{base}/profile", f"{base}/checkpoint", glob="item_staging.parquet"
+    )
+    return read_profile(spark, f"{base}/profile")
