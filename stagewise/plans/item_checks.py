@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stagewise.functions.text import MISPLACED, SPACE, SPECIAL
 from stagewise.operators import checks as V
 from stagewise.operators import reconcile as M
-from stagewise.plans.staging import staged_items
+from stagewise.plans.staging import stage_frame, staged_items
 from stagewise.sources.tables import read_table
 
 # Length checks: label, column, largest allowed number of characters.
@@ -77,8 +77,19 @@ class ItemContext:
 
     @cached_property
     def s(self) -> DataFrame:
+        """S with its date columns typed as decided (one small aggregate decides)."""
         return self.staged if self.staged is not None else staged_items(self.spark, self.data_dir)
 
+    @cached_property
+    def st(self) -> DataFrame:
+        """S before date typing: equal to S on every column but the two date columns,
+        which stay cleaned text. Checks that do not read dates use it and so
+        skip the typing decision."""
+        if self.staged is not None:
+            return self.staged
+        raw = read_table(self.spark, self.data_dir, "item_staging")
+        return stage_frame(raw, type_dates=False).frame
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
@@ -105,11 +116,11 @@ class ItemContext:
 
 
 def staged_row_count(ctx: ItemContext) -> DataFrame:
-    return V.row_count(ctx.s, "cnt")
+    return V.row_count(ctx.st, "cnt")
 
 
 def distinct_item_count(ctx: ItemContext) -> DataFrame:
-    return V.distinct_count(ctx.s, "TC_ID", "cnt")
+    return V.distinct_count(ctx.st, "TC_ID", "cnt")
 
 
 def sample_staged_rows(ctx: ItemContext, order_by: list[str] | None = None) -> DataFrame:
@@ -117,19 +128,19 @@ def sample_staged_rows(ctx: ItemContext, order_by: list[str] | None = None) -> D
 
 
 def null_counts(ctx: ItemContext, columns: tuple[str, ...] | None = None) -> DataFrame:
-    return V.null_counts(ctx.s, columns)
+    return V.null_counts(ctx.st, columns)
 
 
 def revision_value_counts(ctx: ItemContext) -> DataFrame:
-    return V.value_counts(ctx.s, "REVISION", "revision", "cnt")
+    return V.value_counts(ctx.st, "REVISION", "revision", "cnt")
 
 
 def status_value_counts(ctx: ItemContext, columns: tuple[str, ...] = STATUS_COLUMNS) -> DataFrame:
-    return V.multi_value_counts(ctx.s, columns, "value", "count")
+    return V.multi_value_counts(ctx.st, columns, "value", "count")
 
 
 def date_decades(ctx: ItemContext, columns: tuple[str, ...] = DATE_DECADE_COLUMNS) -> DataFrame:
-    return V.decade_histogram(ctx.s, columns)
+    return V.decade_histogram(ctx.st, columns)
 
 
 # --- identifiers ----------------------------------------------------------
@@ -140,19 +151,19 @@ def items_staged_twice(ctx: ItemContext) -> DataFrame:
 
 
 def item_suffix_counts(ctx: ItemContext) -> DataFrame:
-    return V.pattern_counts(ctx.s, "TC_ID", "suffix")
+    return V.pattern_counts(ctx.st, "TC_ID", "suffix")
 
 
 def items_double_suffix(ctx: ItemContext) -> DataFrame:
-    return V.like_violations(ctx.s, "TC_ID", "%:%:%", alias="tc_id")
+    return V.like_violations(ctx.st, "TC_ID", "%:%:%", alias="tc_id")
 
 
 def items_missing_p_suffix(ctx: ItemContext) -> DataFrame:
-    return V.like_violations(ctx.s, "TC_ID", "%:%P", negate=True, alias="tc_id")
+    return V.like_violations(ctx.st, "TC_ID", "%:%P", negate=True, alias="tc_id")
 
 
 def items_multi_revision(ctx: ItemContext) -> DataFrame:
-    return V.multi_valued(ctx.s, "TC_ID", "REVISION", "tc_id", "rev_count", "revision_list")
+    return V.multi_valued(ctx.st, "TC_ID", "REVISION", "tc_id", "rev_count", "revision_list")
 
 
 def revisions_same_creation_date(ctx: ItemContext) -> DataFrame:
@@ -163,38 +174,38 @@ def revisions_same_creation_date(ctx: ItemContext) -> DataFrame:
 
 
 def null_revision_rows(ctx: ItemContext) -> DataFrame:
-    return V.null_rows(ctx.s, "REVISION", ["TC_ID"])
+    return V.null_rows(ctx.st, "REVISION", ["TC_ID"])
 
 
 def null_name_rows(ctx: ItemContext) -> DataFrame:
-    return V.null_rows(ctx.s, "NAME", ["TC_ID"])
+    return V.null_rows(ctx.st, "NAME", ["TC_ID"])
 
 
 def items_many_alt_ids(ctx: ItemContext) -> DataFrame:
-    return V.dependency_violations(ctx.s, "TC_ID", "ALTERNATEID", "tc_id", "cnt")
+    return V.dependency_violations(ctx.st, "TC_ID", "ALTERNATEID", "tc_id", "cnt")
 
 
 def alt_ids_many_items(ctx: ItemContext) -> DataFrame:
-    return V.dependency_violations(ctx.s, "ALTERNATEID", "TC_ID", "alternateid", "cnt", skip_null=True)
+    return V.dependency_violations(ctx.st, "ALTERNATEID", "TC_ID", "alternateid", "cnt", skip_null=True)
 
 
 # --- text quality ---------------------------------------------------------
 
 
 def length_violations(ctx: ItemContext, checks: tuple = LENGTH_CHECKS) -> DataFrame:
-    return V.length_violations(ctx.s, checks, "TC_ID")
+    return V.length_violations(ctx.st, checks, "TC_ID")
 
 
 def pattern_violations(ctx: ItemContext, checks: tuple = PATTERN_CHECKS) -> DataFrame:
-    return V.regex_violations(ctx.s, checks, "TC_ID")
+    return V.regex_violations(ctx.st, checks, "TC_ID")
 
 
 def non_ascii_names(ctx: ItemContext, columns: tuple[str, ...] = NON_ASCII_COLUMNS) -> DataFrame:
-    return V.non_ascii(ctx.s, columns, "TC_ID")
+    return V.non_ascii(ctx.st, columns, "TC_ID")
 
 
 def control_char_rows(ctx: ItemContext) -> DataFrame:
-    return V.control_chars(ctx.s, CONTROL_COLUMNS, "DESCRIPTION", "TC_ID")
+    return V.control_chars(ctx.st, CONTROL_COLUMNS, "DESCRIPTION", "TC_ID")
 
 
 # --- domains and groups ---------------------------------------------------
@@ -205,16 +216,16 @@ def uom_domain(ctx: ItemContext) -> DataFrame:
 
 
 def invalid_uom_symbols(ctx: ItemContext) -> DataFrame:
-    return V.invalid_values(ctx.s, "UOM", ctx.uom_domain, "symbol", "TC_ID", "given_uom", "cnt")
+    return V.invalid_values(ctx.st, "UOM", ctx.uom_domain, "symbol", "TC_ID", "given_uom", "cnt")
 
 
 def invalid_uom_codes(ctx: ItemContext) -> DataFrame:
-    return V.invalid_values(ctx.s, "UOM", ctx.uom_domain, "code", "TC_ID", "given_uom", "cnt")
+    return V.invalid_values(ctx.st, "UOM", ctx.uom_domain, "code", "TC_ID", "given_uom", "cnt")
 
 
 def owning_group_counts(ctx: ItemContext) -> DataFrame:
     out = V.enriched_counts(
-        ctx.s, "OWNINGGROUP", ctx.table("owning_groups"), "group_name",
+        ctx.st, "OWNINGGROUP", ctx.table("owning_groups"), "group_name",
         ["primary_site", "business_unit", "parent_name", "erps"], "grp", "cnt",
     )
     return out.select("primary_site", "business_unit", "parent_name", "grp", "erps", "cnt")
@@ -228,7 +239,7 @@ def batch_issue_counts(ctx: ItemContext) -> DataFrame:
     """
     from stagewise.functions.text import CONTROL
 
-    s = ctx.s
+    s = ctx.st
     symbols = ctx.uom_domain.select(F.col("symbol").alias("__sym")).distinct()
     flagged = s.join(symbols, s["UOM"] == symbols["__sym"], "left")
     ctrl = F.col("DESCRIPTION").rlike(CONTROL) | F.col("NAME").rlike(CONTROL)
@@ -248,36 +259,36 @@ def batch_issue_counts(ctx: ItemContext) -> DataFrame:
 
 
 def items_in_warehouse(ctx: ItemContext) -> DataFrame:
-    return M.existing_records(ctx.s, ctx.master_items, "TC_ID", "tc_id", "tc_id", {"tc_id": "master_tc_id"})
+    return M.existing_records(ctx.st, ctx.master_items, "TC_ID", "tc_id", "tc_id", {"tc_id": "master_tc_id"})
 
 
 def items_at_site_unowned(ctx: ItemContext) -> DataFrame:
     m = ctx.master_items
-    return M.count_existing(ctx.s, m, (F.col("site") == ctx.params.site) & F.col("owning_site").isNull(), alias="count")
+    return M.count_existing(ctx.st, m, (F.col("site") == ctx.params.site) & F.col("owning_site").isNull(), alias="count")
 
 
 def alt_ids_in_use(ctx: ItemContext) -> DataFrame:
-    return M.alt_ids_in_use(ctx.s, ctx.alt_ids)
+    return M.alt_ids_in_use(ctx.st, ctx.alt_ids)
 
 
 def alt_id_conflicts(ctx: ItemContext) -> DataFrame:
-    return M.xref_conflicts(ctx.s, ctx.alt_ids)
+    return M.xref_conflicts(ctx.st, ctx.alt_ids)
 
 
 def revision_changes(ctx: ItemContext) -> DataFrame:
-    return M.version_changes(ctx.s, ctx.master_items, ctx.master_revisions)
+    return M.version_changes(ctx.st, ctx.master_items, ctx.master_revisions)
 
 
 def existing_multi_revision(ctx: ItemContext) -> DataFrame:
-    return M.existing_multi_version(ctx.s, ctx.master_items, ctx.master_revisions)
+    return M.existing_multi_version(ctx.st, ctx.master_items, ctx.master_revisions)
 
 
 def status_changes(ctx: ItemContext) -> DataFrame:
-    return M.status_changes(ctx.s, ctx.master_items)
+    return M.status_changes(ctx.st, ctx.master_items)
 
 
 def name_changes(ctx: ItemContext) -> DataFrame:
-    t = M.text_changes(ctx.s, ctx.master_items, "NAME", "name")
+    t = M.text_changes(ctx.st, ctx.master_items, "NAME", "name")
     return t.select(
         M.change_records(t, ["master_tc_id", "new", F.lit("IGNORE")]).alias("inp"),
         "tc_id",
@@ -289,7 +300,7 @@ def name_changes(ctx: ItemContext) -> DataFrame:
 
 
 def description_changes(ctx: ItemContext) -> DataFrame:
-    t = M.text_changes(ctx.s, ctx.master_items, "DESCRIPTION", "description")
+    t = M.text_changes(ctx.st, ctx.master_items, "DESCRIPTION", "description")
     return t.select(
         M.change_records(t, ["master_tc_id", F.lit("IGNORE"), "new"]).alias("inp"),
         "tc_id",
@@ -299,12 +310,12 @@ def description_changes(ctx: ItemContext) -> DataFrame:
 
 
 def type_changes(ctx: ItemContext) -> DataFrame:
-    return M.attribute_changes(ctx.s, ctx.master_items, "ENGINEERING_TYPE", "item_type", ("type_current", "type_new"))
+    return M.attribute_changes(ctx.st, ctx.master_items, "ENGINEERING_TYPE", "item_type", ("type_current", "type_new"))
 
 
 def uom_changes(ctx: ItemContext) -> DataFrame:
     return M.attribute_changes(
-        ctx.s, ctx.master_items, "UOM", "uom", ("uom_current", "uom_new"), skip_null_old=True
+        ctx.st, ctx.master_items, "UOM", "uom", ("uom_current", "uom_new"), skip_null_old=True
     )
 
 

@@ -249,18 +249,18 @@ DEMO_PREDICATE = "ITEM_STATUS = 'Obsolete'"
 
 def select_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """TC_ID and NAME of staged rows whose unit is exactly ``EA``."""
-    return edit.select_rows(_ctx(spark, data_dir).s, ["TC_ID", "NAME"], "UOM = 'EA'")
+    return edit.select_rows(_ctx(spark, data_dir).st, ["TC_ID", "NAME"], "UOM = 'EA'")
 
 
 def distinct_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (ITEM_STATUS, REVISION_STATUS) pairs with their row counts."""
-    return edit.distinct_counts(_ctx(spark, data_dir).s, ["ITEM_STATUS", "REVISION_STATUS"])
+    return edit.distinct_counts(_ctx(spark, data_dir).st, ["ITEM_STATUS", "REVISION_STATUS"])
 
 
 def preview_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Old and new TC_ID of the rows the demo correction would change."""
     return edit.preview_update(
-        _ctx(spark, data_dir).s, {"TC_ID": DEMO_ASSIGNMENT["TC_ID"]}, DEMO_PREDICATE, keep=["LOAD_ID", "SRC_ROW", "ITEM_STATUS"]
+        _ctx(spark, data_dir).st, {"TC_ID": DEMO_ASSIGNMENT["TC_ID"]}, DEMO_PREDICATE, keep=["LOAD_ID", "SRC_ROW", "ITEM_STATUS"]
     )
 
 
@@ -275,11 +275,11 @@ def update_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.approx_distinct(_ctx(spark, data_dir).s, "TC_ID", "distinct_items")
+    return sketches.approx_distinct(_ctx(spark, data_dir).st, "TC_ID", "distinct_items")
 
 
 def approx_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.frequent_values(_ctx(spark, data_dir).s, ["TC_ID", "UOM", "ITEM_STATUS", "OWNINGGROUP"])
+    return sketches.frequent_values(_ctx(spark, data_dir).st, ["TC_ID", "UOM", "ITEM_STATUS", "OWNINGGROUP"])
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

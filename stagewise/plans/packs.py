@@ -107,7 +107,7 @@ def run_pack(
     package: str = "ITEM_LOAD",
     clock: Callable[[], dt.datetime] = utc_now,
     sink: Sink = count_rows,
-    concurrency: int = 4,
+    concurrency: int = 8,
 ) -> PackRun:
     """P1/P3: run ``rules`` over ``ctx`` and build the audit log.
 

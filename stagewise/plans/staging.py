@@ -63,6 +63,18 @@ class Staged:
     report: StagingReport
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows round-robin over the session's cores when the scan yields fewer splits.
+
+    Cleaning is CPU work per row; a small input stored in one or two Parquet
+    row groups would otherwise be cleaned by one or two tasks. Large inputs
+    already have at least as many splits as cores and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    parts = df.rdd.getNumPartitions()
+    return df.repartition(cores) if parts < cores else df
+
+
 def stage_frame(
     raw: DataFrame,
     na_values: tuple[str, ...] = ("",),
@@ -80,7 +92,7 @@ def stage_frame(
     shuffle. Its aggregate reads only the date columns.
     """
     report = StagingReport()
-    cleaned = clean_columns(normalize_headers(raw), na_values=na_values, to_text=to_text)
+    cleaned = clean_columns(normalize_headers(spread(raw)), na_values=na_values, to_text=to_text)
     if observe:
         cleaned, report._read = observe_rows(cleaned, "rows_read")
     if type_dates:
