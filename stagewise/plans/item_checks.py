@@ -90,6 +90,21 @@ class ItemContext:
         raw = read_table(self.spark, self.data_dir, "item_staging")
         return stage_frame(raw, type_dates=False).frame
 
+    @cached_property
+    def sc(self) -> DataFrame:
+        """Cleaned rows before repeats are removed (and before date typing).
+
+        Removing exact repeats never changes the set of distinct values of any
+        projection, so checks whose result depends only on distinct values
+        (distinct counts, distinct ids, counts of distinct ids per group) use
+        this: they skip the all-column shuffle, and the scan reads only the
+        columns they touch.
+        """
+        if self.staged is not None:
+            return self.staged
+        raw = read_table(self.spark, self.data_dir, "item_staging")
+        return stage_frame(raw, dedup=False, type_dates=False).frame
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
@@ -120,7 +135,7 @@ def staged_row_count(ctx: ItemContext) -> DataFrame:
 
 
 def distinct_item_count(ctx: ItemContext) -> DataFrame:
-    return V.distinct_count(ctx.st, "TC_ID", "cnt")
+    return V.distinct_count(ctx.sc, "TC_ID", "cnt")
 
 
 def sample_staged_rows(ctx: ItemContext, order_by: list[str] | None = None) -> DataFrame:
@@ -155,11 +170,11 @@ def item_suffix_counts(ctx: ItemContext) -> DataFrame:
 
 
 def items_double_suffix(ctx: ItemContext) -> DataFrame:
-    return V.like_violations(ctx.st, "TC_ID", "%:%:%", alias="tc_id")
+    return V.like_violations(ctx.sc, "TC_ID", "%:%:%", alias="tc_id")
 
 
 def items_missing_p_suffix(ctx: ItemContext) -> DataFrame:
-    return V.like_violations(ctx.st, "TC_ID", "%:%P", negate=True, alias="tc_id")
+    return V.like_violations(ctx.sc, "TC_ID", "%:%P", negate=True, alias="tc_id")
 
 
 def items_multi_revision(ctx: ItemContext) -> DataFrame:
@@ -182,11 +197,11 @@ def null_name_rows(ctx: ItemContext) -> DataFrame:
 
 
 def items_many_alt_ids(ctx: ItemContext) -> DataFrame:
-    return V.dependency_violations(ctx.st, "TC_ID", "ALTERNATEID", "tc_id", "cnt")
+    return V.dependency_violations(ctx.sc, "TC_ID", "ALTERNATEID", "tc_id", "cnt")
 
 
 def alt_ids_many_items(ctx: ItemContext) -> DataFrame:
-    return V.dependency_violations(ctx.st, "ALTERNATEID", "TC_ID", "alternateid", "cnt", skip_null=True)
+    return V.dependency_violations(ctx.sc, "ALTERNATEID", "TC_ID", "alternateid", "cnt", skip_null=True)
 
 
 # --- text quality ---------------------------------------------------------
@@ -216,11 +231,11 @@ def uom_domain(ctx: ItemContext) -> DataFrame:
 
 
 def invalid_uom_symbols(ctx: ItemContext) -> DataFrame:
-    return V.invalid_values(ctx.st, "UOM", ctx.uom_domain, "symbol", "TC_ID", "given_uom", "cnt")
+    return V.invalid_values(ctx.sc, "UOM", ctx.uom_domain, "symbol", "TC_ID", "given_uom", "cnt")
 
 
 def invalid_uom_codes(ctx: ItemContext) -> DataFrame:
-    return V.invalid_values(ctx.st, "UOM", ctx.uom_domain, "code", "TC_ID", "given_uom", "cnt")
+    return V.invalid_values(ctx.sc, "UOM", ctx.uom_domain, "code", "TC_ID", "given_uom", "cnt")
 
 
 def owning_group_counts(ctx: ItemContext) -> DataFrame:

@@ -243,7 +243,7 @@ def change_records(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- ad hoc querying and editing ---------------------------------------------
 
 # The correction used by the editing jobs: mark obsolete items as demo copies.
-DEMO_ASSIGNMENT = {"TC_ID": F.concat(F.coalesce(F.col("TC_ID"), F.lit("")), F.lit("-DEMO"))}
+DEMO_ASSIGNMENT = {"TC_ID": "concat(coalesce(TC_ID, ''), '-DEMO')"}
 DEMO_PREDICATE = "ITEM_STATUS = 'Obsolete'"
 
 
