@@ -22,7 +22,8 @@ from stagewise.plans.staging import (
     staged_items,
 )
 from stagewise.plans.item_pack import CHANGE_RULES, ITEM_PACK
-from stagewise.plans.packs import append_audit_log, run_pack, summarize_pack
+from stagewise.plans.packs import append_audit_log, findings_sink, run_pack, summarize_pack
+from stagewise.sinks.files import safe_file_name
 from stagewise.sinks.loader import HEADER, write_loader_input
 from stagewise.plans.loads import export_workbooks
 from stagewise.sinks.tables import write_table
@@ -343,6 +344,28 @@ def pack_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.log
 
 
+def pack_findings_files(spark: SparkSession, data_dir: str, directory: str | None = None) -> DataFrame:
+    """Run the item pack in report mode, writing each non-empty rule's findings.
+
+    Each rule with rows is written as Parquet to ``<rule> - Rows <n>`` below
+    ``directory`` (by default a new folder below the shared root), headers
+    upper-cased. Returns ``(rule, folder, rows)`` per rule; an empty rule has
+    no folder, a failed one no row count.
+    """
+    directory = directory or fresh_path(spark, "findings")
+    staged = stage_item_table(spark, data_dir).frame.persist()
+    try:
+        ctx = ItemContext(spark, data_dir, staged=staged)
+        run = run_pack(spark, ITEM_PACK, ctx, table_name="ITEM_STAGE", sink=findings_sink(directory))
+    finally:
+        staged.unpersist()
+    rows = [
+        (o.rule.name, f"{directory}/{safe_file_name(o.rule.name)} - Rows {o.rows}" if o.rows else None, o.rows)
+        for o in run.outcomes
+    ]
+    return spark.createDataFrame(rows, "rule string, folder string, rows bigint")
+
+
 def summarize_item_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item pack's counting rules as (rule, group, count); writes nothing."""
     return summarize_pack(ITEM_PACK, _ctx(spark, data_dir))
