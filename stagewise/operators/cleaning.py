@@ -103,6 +103,11 @@ def clean_columns(
     return df.select(*out)
 
 
+def to_text(df: DataFrame, na_values: tuple[str, ...] = ("",)) -> DataFrame:
+    """C2: every column as text, with each value in ``na_values`` (at least the empty string) NULL."""
+    return clean_columns(df, na_values=na_values, to_text=True, id_columns=[], status_columns=[])
+
+
 def dedup_rows(df: DataFrame) -> DataFrame:
     """Rows equal in all columns (NULLs equal) kept once.
 

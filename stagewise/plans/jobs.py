@@ -28,6 +28,7 @@ from stagewise.sinks.loader import HEADER, write_loader_input
 from stagewise.plans.loads import export_workbooks
 from stagewise.sinks.tables import write_table
 from stagewise.sources.extract import extract_sources, table_slices
+from stagewise.sinks.workbook import write_workbooks
 from stagewise.sources.files import read_workbooks
 from stagewise.sources.tables import read_table
 from stagewise.streaming.staging import profile_stream, read_profile, stage_stream
@@ -403,17 +404,27 @@ SITE_EXTRACT = "SELECT * FROM {source}"
 
 
 def consolidate_site_items(
-    spark: SparkSession, data_dir: str, sources: str | list[str] = "all", target: str = "site_items"
+    spark: SparkSession,
+    data_dir: str,
+    sources: str | list[str] = "all",
+    target: str = "site_items",
+    workbook_dir: str | None = None,
 ) -> DataFrame:
     """Run the site extract on every site source (in parallel) and write the union to ``target``.
 
     Unknown or failing sources are reported and skipped; if none answers the
-    job fails. Column types are kept, and ``source`` records the site.
+    job fails. Column types are kept, and ``source`` records the site. With
+    ``workbook_dir`` the union goes to workbooks instead, each with the
+    extract's query text on a second sheet.
     """
     master = read_table(spark, data_dir, "master_items")
     registry = table_slices(master, "site")
     combined, report = extract_sources(spark, SITE_EXTRACT, registry, fresh_path(spark, "extract"), wanted=sources)
-    name = write_table(cleaning.map_source_types(combined), target)
+    typed = cleaning.map_source_types(combined)
+    if workbook_dir:
+        write_workbooks(typed, workbook_dir, freeze_cols=0, query_text=SITE_EXTRACT).collect()
+        return typed
+    name = write_table(typed, target)
     return spark.table(name)
 
 

@@ -35,3 +35,37 @@ def write_loader_input(df: DataFrame, directory: str, name: str) -> tuple[str, i
     final = f"{files.safe_file_name(name)}_{n}.txt"
     files.rename(spark, tmp, f"{directory}/{final}")
     return final, n
+
+
+def write_loader_inputs(
+    results: dict[str, DataFrame], directory: str, mode: str = "utility"
+) -> list[tuple[str, str, int]]:
+    """K4: loader inputs for several rule results.
+
+    In ``utility`` mode a one-column result becomes a text file (see
+    ``write_loader_input``); wider results, and every result in ``bulk``
+    mode, become workbooks in a folder ``<name>_<n>``. Empty results write
+    nothing. Returns ``(rule, output, rows)`` for what was written.
+    """
+    from stagewise.sinks.tables import observe_rows, observed_rows
+    from stagewise.sinks.workbook import write_workbooks
+
+    out = []
+    for name, df in results.items():
+        if mode == "utility" and len(df.columns) == 1:
+            written = write_loader_input(df, directory, name)
+            if written:
+                out.append((name, f"{directory}/{written[0]}", written[1]))
+            continue
+        spark = df.sparkSession
+        tmp = f"{directory}/_writing_{files.safe_file_name(name)}"
+        manifest = write_workbooks(df, tmp, freeze_cols=0).collect()
+        n = sum(int(r["rows"]) for r in manifest)
+        if n == 0:
+            if files.exists(spark, tmp):
+                files.delete_own(spark, tmp)
+            continue
+        final = f"{directory}/{files.safe_file_name(name)}_{n}"
+        files.rename(spark, tmp, final)
+        out.append((name, final, n))
+    return out

@@ -57,6 +57,25 @@ def jdbc_source(name: str, url: str, properties: dict | None = None) -> Source:
     return Source(name, read)
 
 
+def read_query(spark: SparkSession, source: Source, query: str) -> DataFrame:
+    """S5: one query's result at one source, with its own column names and types."""
+    return source.read(spark, query)
+
+
+def site_table(spark: SparkSession, sites: dict[str, str], site: str, name: str) -> DataFrame:
+    """S8: a master table as held at ``site``.
+
+    ``sites`` maps a site code to where its tables live: a catalog namespace
+    (``"ns"`` gives ``ns.<name>``) or a folder (``"/path"`` or a URI gives
+    ``<folder>/<name>.parquet``). The result joins like any other DataFrame,
+    so one check can combine staged, warehouse and site data.
+    """
+    where = sites[site]
+    if "/" in where or ":" in where:
+        return spark.read.parquet(f"{where.rstrip('/')}/{name}.parquet")
+    return spark.table(f"{where}.{name}")
+
+
 @dataclass
 class ExtractReport:
     rows: dict[str, int] = field(default_factory=dict)

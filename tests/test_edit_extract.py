@@ -47,3 +47,30 @@ def test_extract_skips_unknown_and_failed_and_fails_over(spark, scratch):
     assert "nope" in report.skipped and "bad" in report.failed and report.failed_over == {"standby": "s2"}
     with pytest.raises(RuntimeError):
         extract_sources(spark, "SELECT * FROM {source}", sources, os.path.join(scratch, "ex2"), wanted=["bad"])
+
+
+def test_site_table_and_workbook_extract(spark, scratch, sf001):
+    from stagewise.plans.jobs import SITE_EXTRACT, consolidate_site_items
+    from stagewise.sources.extract import site_table
+    from stagewise.sources.files import read_workbooks
+
+    m = site_table(spark, {"ALD": sf001}, "ALD", "master_items")
+    assert "item_key" in m.columns
+    folder = os.path.join(scratch, "site_books")
+    out = consolidate_site_items(spark, sf001, sources=["ALD", "XXX"], workbook_dir=folder)
+    assert out.select("source").distinct().collect()[0][0] == "ALD"
+    query_sheet = read_workbooks(spark, folder, sheets=["Sheet2"]).frame.collect()
+    assert {r[0] for r in query_sheet} == {SITE_EXTRACT}
+
+
+def test_bulk_loader_workbooks_and_to_text(spark, scratch):
+    from stagewise.operators.cleaning import to_text
+    from stagewise.sinks.loader import write_loader_inputs
+
+    df = spark.createDataFrame([(1, "a"), (2, "")], "n int, s string")
+    assert [tuple(r) for r in to_text(df).orderBy("n").collect()] == [("1", "a"), ("2", None)]
+    folder = os.path.join(scratch, "bulk")
+    written = write_loader_inputs({"wide": df, "empty": df.where("false"), "one": df.select("s")}, folder)
+    names = {w[0]: w for w in written}
+    assert names["wide"][2] == 2 and names["wide"][1].endswith("wide_2") and "empty" not in names
+    assert names["one"][1].endswith("one_2.txt")
