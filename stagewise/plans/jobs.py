@@ -239,7 +239,8 @@ def uom_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.change_records(_ctx(spark, data_dir))
+    """Loader lines of all four change checks, over S computed once."""
+    return C.change_records(_ctx(spark, data_dir).materialized())
 
 
 # --- ad hoc querying and editing ---------------------------------------------
@@ -369,7 +370,7 @@ def pack_findings_files(spark: SparkSession, data_dir: str, directory: str | Non
 
 def summarize_item_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item pack's counting rules as (rule, group, count); writes nothing."""
-    return summarize_pack(ITEM_PACK, _ctx(spark, data_dir))
+    return summarize_pack(ITEM_PACK, _ctx(spark, data_dir).materialized())
 
 
 def loader_input_files(spark: SparkSession, data_dir: str, directory: str | None = None) -> DataFrame:
@@ -378,7 +379,7 @@ def loader_input_files(spark: SparkSession, data_dir: str, directory: str | None
     Files go to ``directory`` (by default a new folder below the shared root).
     Returns one row per line: the header, then each record's line.
     """
-    ctx = _ctx(spark, data_dir)
+    ctx = _ctx(spark, data_dir).materialized()
     directory = directory or fresh_path(spark, "loader_inputs")
     parts = []
     for rule in CHANGE_RULES:
