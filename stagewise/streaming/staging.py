@@ -9,12 +9,12 @@ restarts. Date columns stay cleaned text: an all-or-nothing typing decision
 over an unbounded stream is never final.
 
 ``profile_stream`` keeps a running profile per load batch. Each micro-batch
-is summarised to ``(load_id, tc_id, staged_at, rows)`` and written under its
-batch id (a rerun of the same batch id overwrites the same folder), then the
-profile rows of only the load batches it touched are recomputed from their
-summaries and replaced. Late rows are counted against the batch's earliest
-row so far, never dropped, so the final profile does not depend on arrival
-order.
+is summarised to ``(load_id, tc_id, staged_at, rows)`` and written into
+partitions ``load_id=../batch=<id>`` (a rerun of the same micro-batch
+overwrites the same partitions), then the profile rows of only the load
+batches it touched are recomputed from their own partitions and replaced.
+Late rows are counted against the batch's earliest row so far, never
+dropped, so the final profile does not depend on arrival order.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from stagewise.operators.cleaning import clean_columns, normalize_headers
 
 log = logging.getLogger(__name__)
 
-SUMMARY_SCHEMA = "load_id string, tc_id string, staged_at timestamp_ntz, rows bigint, batch bigint"
+SUMMARY_SCHEMA = "tc_id string, staged_at timestamp_ntz, rows bigint, load_id string, batch bigint"
 
 PROFILE_SCHEMA = (
     "load_id string, row_count bigint, distinct_items bigint, first_staged_at timestamp_ntz, "
@@ -148,9 +148,19 @@ def profile_stream(
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        summary = batch.groupBy("load_id", "tc_id", "staged_at").agg(F.count(F.lit(1)).alias("rows"))
-        summary.write.mode("overwrite").parquet(f"{summary_dir.rstrip('/')}/batch={batch_id}")
-        touched = [r[0] for r in summary.select("load_id").distinct().collect()]
+        summary = (
+            batch.groupBy("load_id", "tc_id", "staged_at")
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .withColumn("batch", F.lit(batch_id).cast("bigint"))
+        )
+        (
+            summary.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("load_id", "batch")
+            .parquet(summary_dir)
+        )
+        touched = [r[0] for r in spark.read.schema(SUMMARY_SCHEMA).parquet(summary_dir)
+                   .where(F.col("batch") == batch_id).select("load_id").distinct().collect()]
         if not touched:
             return
         keys = [t for t in touched if t is not None]
