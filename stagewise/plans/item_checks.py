@@ -105,17 +105,18 @@ class ItemContext:
         raw = read_table(self.spark, self.data_dir, "item_staging")
         return stage_frame(raw, dedup=False, type_dates=False).frame
 
-    def materialized(self) -> ItemContext:
+    def materialized(self, typed: bool = False) -> ItemContext:
         """A context whose S is computed once and checkpointed.
 
-        For jobs that run many checks in one plan: separate branches prune
+        For jobs that read S in several branches of one plan: branches prune
         different columns, so Spark cannot share S between them, and without
         this each branch would clean and deduplicate the staging table again.
-        S keeps its date columns as text; date checks parse them.
+        With ``typed`` the date columns are typed as decided; otherwise they
+        stay text and date checks parse them.
         """
         from stagewise.workspace import cut_lineage
 
-        return ItemContext(self.spark, self.data_dir, self.params, staged=cut_lineage(self.st))
+        return ItemContext(self.spark, self.data_dir, self.params, staged=cut_lineage(self.s if typed else self.st))
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)

@@ -116,7 +116,8 @@ def date_decades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def items_staged_twice(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.items_staged_twice(_ctx(spark, data_dir))
+    """Rows whose item and revision repeat; S is read twice, so it is computed once."""
+    return C.items_staged_twice(_ctx(spark, data_dir).materialized(typed=True))
 
 
 def item_suffix_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,7 +298,8 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def bom_orphan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged BOM lines whose child is neither a staged item nor in the master."""
     b = staged_bom(spark, data_dir)
-    known = [staged_items(spark, data_dir).select("TC_ID"), read_table(spark, data_dir, "master_items").select(F.upper("tc_id"))]
+    # Only the set of staged ids matters, so cleaned rows serve without removing repeats.
+    known = [_ctx(spark, data_dir).sc.select("TC_ID"), read_table(spark, data_dir, "master_items").select(F.upper("tc_id"))]
     out = bom.orphan_lines(b, known)
     return out.select(*[F.col(c).alias(c.lower()) for c in ("LOAD_ID", "PARENT_TC_ID", "CHILD_TC_ID", "SEQ_NO")])
 
