@@ -158,7 +158,8 @@ def summarize_pack(rules: Sequence[Rule], ctx) -> DataFrame:
 def findings_sink(directory: str, fmt: str = "parquet") -> Sink:
     """K3: write each non-empty rule's result as ``<title> - Rows <n>``.
 
-    Headers are upper-cased. The row count is observed during the write; the
+    ``fmt`` is a Spark file format (``parquet``, ``csv``, ...) or ``xlsx``
+    (workbooks, one per partition). Headers are upper-cased. The row count is observed during the write; the
     output folder is then renamed to carry it, and an empty result's folder
     (made by this write) is removed.
     """
@@ -166,15 +167,21 @@ def findings_sink(directory: str, fmt: str = "parquet") -> Sink:
 
     def sink(rule: Rule, df: DataFrame) -> int:
         out = df.toDF(*[c.upper() for c in df.columns])
-        out, obs = observe_rows(out, "rows")
         tmp = f"{directory}/_writing_{files.safe_file_name(rule.name)}"
-        writer = out.write.mode("overwrite").format(fmt)
-        if fmt == "csv":
-            writer = writer.option("header", True)
-        writer.save(tmp)
-        n = observed_rows(obs) or 0
+        if fmt == "xlsx":
+            from stagewise.sinks.workbook import write_workbooks
+
+            n = sum(int(r["rows"]) for r in write_workbooks(out, tmp, freeze_cols=0).collect())
+        else:
+            out, obs = observe_rows(out, "rows")
+            writer = out.write.mode("overwrite").format(fmt)
+            if fmt == "csv":
+                writer = writer.option("header", True)
+            writer.save(tmp)
+            n = observed_rows(obs) or 0
         if n == 0:
-            files.delete_own(df.sparkSession, tmp)
+            if files.exists(df.sparkSession, tmp):
+                files.delete_own(df.sparkSession, tmp)
         else:
             files.rename(df.sparkSession, tmp, f"{directory}/{files.safe_file_name(rule.name)} - Rows {n}")
         return n
