@@ -144,30 +144,37 @@ class ItemContext:
 
 
 def staged_row_count(ctx: ItemContext) -> DataFrame:
+    """Number of staged rows."""
     return V.row_count(ctx.st, "cnt")
 
 
 def distinct_item_count(ctx: ItemContext) -> DataFrame:
+    """Number of distinct staged item ids."""
     return V.distinct_count(ctx.sc, "TC_ID", "cnt")
 
 
 def sample_staged_rows(ctx: ItemContext, order_by: list[str] | None = None) -> DataFrame:
+    """A small sample of staged rows (all columns)."""
     return V.sample_rows(ctx.s, ctx.params.sample_size, order_by)
 
 
 def null_counts(ctx: ItemContext, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """NULL values per staged column, zeros included."""
     return V.null_counts(ctx.st, columns)
 
 
 def revision_value_counts(ctx: ItemContext) -> DataFrame:
+    """Staged rows per revision value, the NULL group included."""
     return V.value_counts(ctx.st, "REVISION", "revision", "cnt")
 
 
 def status_value_counts(ctx: ItemContext, columns: tuple[str, ...] = STATUS_COLUMNS) -> DataFrame:
+    """Staged rows per item status and per revision status value."""
     return V.multi_value_counts(ctx.st, columns, "value", "count")
 
 
 def date_decades(ctx: ItemContext, columns: tuple[str, ...] = DATE_DECADE_COLUMNS) -> DataFrame:
+    """Staged rows per decade of the creation and release dates (unreadable or NULL: 0s)."""
     return V.decade_histogram(ctx.st, columns)
 
 
@@ -175,26 +182,32 @@ def date_decades(ctx: ItemContext, columns: tuple[str, ...] = DATE_DECADE_COLUMN
 
 
 def items_staged_twice(ctx: ItemContext) -> DataFrame:
+    """Every staged row whose item and revision, ignoring case, occur more than once, with the group size."""
     return V.duplicate_keys(ctx.s, ["TC_ID", "REVISION"], ignore_case=True, count_alias="cnt")
 
 
 def item_suffix_counts(ctx: ItemContext) -> DataFrame:
+    """Staged rows per item id suffix (from the first colon), None when there is none."""
     return V.pattern_counts(ctx.st, "TC_ID", "suffix")
 
 
 def items_double_suffix(ctx: ItemContext) -> DataFrame:
+    """Distinct item ids with two or more colons."""
     return V.like_violations(ctx.sc, "TC_ID", "%:%:%", alias="tc_id")
 
 
 def items_missing_p_suffix(ctx: ItemContext) -> DataFrame:
+    """Distinct item ids that do not end in a P suffix after a colon."""
     return V.like_violations(ctx.sc, "TC_ID", "%:%P", negate=True, alias="tc_id")
 
 
 def items_multi_revision(ctx: ItemContext) -> DataFrame:
+    """Items with several distinct revisions, with every revision listed in order."""
     return V.multi_valued(ctx.st, "TC_ID", "REVISION", "tc_id", "rev_count", "revision_list")
 
 
 def revisions_same_creation_date(ctx: ItemContext) -> DataFrame:
+    """Items whose different revisions share one creation date."""
     return V.tied_versions(
         ctx.s, "TC_ID", "REV_CREATION_DATE", "REVISION",
         ("tc_id", "rev_creation_date", "cnt_revs_same_date", "revisions_samedate"),
@@ -202,18 +215,22 @@ def revisions_same_creation_date(ctx: ItemContext) -> DataFrame:
 
 
 def null_revision_rows(ctx: ItemContext) -> DataFrame:
+    """Staged rows without a revision."""
     return V.null_rows(ctx.st, "REVISION", ["TC_ID"])
 
 
 def null_name_rows(ctx: ItemContext) -> DataFrame:
+    """Staged rows without an item name."""
     return V.null_rows(ctx.st, "NAME", ["TC_ID"])
 
 
 def items_many_alt_ids(ctx: ItemContext) -> DataFrame:
+    """Items (upper-cased id) carrying more than one alternate id."""
     return V.dependency_violations(ctx.sc, "TC_ID", "ALTERNATEID", "tc_id", "cnt")
 
 
 def alt_ids_many_items(ctx: ItemContext) -> DataFrame:
+    """Alternate ids (upper-cased) staged on more than one item."""
     return V.dependency_violations(ctx.sc, "ALTERNATEID", "TC_ID", "alternateid", "cnt", skip_null=True)
 
 
@@ -221,18 +238,22 @@ def alt_ids_many_items(ctx: ItemContext) -> DataFrame:
 
 
 def length_violations(ctx: ItemContext, checks: tuple = LENGTH_CHECKS) -> DataFrame:
+    """Values longer than the target system allows, per id, name and description limit."""
     return V.length_violations(ctx.st, checks, "TC_ID")
 
 
 def pattern_violations(ctx: ItemContext, checks: tuple = PATTERN_CHECKS) -> DataFrame:
+    """Ids and descriptions with spaces, misplaced spaces, special characters, colons or pipes."""
     return V.regex_violations(ctx.st, checks, "TC_ID")
 
 
 def non_ascii_names(ctx: ItemContext, columns: tuple[str, ...] = NON_ASCII_COLUMNS) -> DataFrame:
+    """Names with non-ASCII characters or backslashes, and their escaped ASCII form."""
     return V.non_ascii(ctx.st, columns, "TC_ID")
 
 
 def control_char_rows(ctx: ItemContext) -> DataFrame:
+    """Rows whose name or description has control characters, with a repaired description."""
     return V.control_chars(ctx.st, CONTROL_COLUMNS, "DESCRIPTION", "TC_ID")
 
 
@@ -240,18 +261,22 @@ def control_char_rows(ctx: ItemContext) -> DataFrame:
 
 
 def uom_domain(ctx: ItemContext) -> DataFrame:
+    """Allowed (unit code, unit symbol) pairs from the unit value list and the known units."""
     return ctx.uom_domain
 
 
 def invalid_uom_symbols(ctx: ItemContext) -> DataFrame:
+    """Units of measure that are not an allowed symbol, with how many items use each."""
     return V.invalid_values(ctx.sc, "UOM", ctx.uom_domain, "symbol", "TC_ID", "given_uom", "cnt")
 
 
 def invalid_uom_codes(ctx: ItemContext) -> DataFrame:
+    """Units of measure that are not an allowed code, with how many items use each."""
     return V.invalid_values(ctx.sc, "UOM", ctx.uom_domain, "code", "TC_ID", "given_uom", "cnt")
 
 
 def owning_group_counts(ctx: ItemContext) -> DataFrame:
+    """Staged rows per owning group, with the group's site, unit, parent and ERP."""
     out = V.enriched_counts(
         ctx.st, "OWNINGGROUP", ctx.table("owning_groups"), "group_name",
         ["primary_site", "business_unit", "parent_name", "erps"], "grp", "cnt",
@@ -287,35 +312,43 @@ def batch_issue_counts(ctx: ItemContext) -> DataFrame:
 
 
 def items_in_warehouse(ctx: ItemContext) -> DataFrame:
+    """Staged items already in the warehouse master, one row per stored copy."""
     return M.existing_records(ctx.st, ctx.master_items, "TC_ID", "tc_id", "tc_id", {"tc_id": "master_tc_id"})
 
 
 def items_at_site_unowned(ctx: ItemContext) -> DataFrame:
+    """Pairs of staged rows and master copies held and owned at the chosen site."""
     m = ctx.master_items
     return M.count_existing(ctx.st, m, (F.col("site") == ctx.params.site) & F.col("owning_site").isNull(), alias="count")
 
 
 def alt_ids_in_use(ctx: ItemContext) -> DataFrame:
+    """Staged alternate ids already registered, with the item holding each."""
     return M.alt_ids_in_use(ctx.st, ctx.alt_ids)
 
 
 def alt_id_conflicts(ctx: ItemContext) -> DataFrame:
+    """Staged items whose registered alternate id differs from the staged one."""
     return M.xref_conflicts(ctx.st, ctx.alt_ids)
 
 
 def revision_changes(ctx: ItemContext) -> DataFrame:
+    """Each staged revision of an existing item paired with every stored revision that differs, with a loader line."""
     return M.version_changes(ctx.st, ctx.master_items, ctx.master_revisions)
 
 
 def existing_multi_revision(ctx: ItemContext) -> DataFrame:
+    """Existing items whose staged rows joined to stored revisions give more than one row."""
     return M.existing_multi_version(ctx.st, ctx.master_items, ctx.master_revisions)
 
 
 def status_changes(ctx: ItemContext) -> DataFrame:
+    """Existing items whose staged status differs from the stored one, with a loader line."""
     return M.status_changes(ctx.st, ctx.master_items)
 
 
 def name_changes(ctx: ItemContext) -> DataFrame:
+    """Existing items whose staged name differs beyond case and punctuation, with a loader line."""
     t = M.text_changes(ctx.st, ctx.master_items, "NAME", "name")
     return t.select(
         M.change_records(t, ["master_tc_id", "new", F.lit("IGNORE")]).alias("inp"),
@@ -328,6 +361,7 @@ def name_changes(ctx: ItemContext) -> DataFrame:
 
 
 def description_changes(ctx: ItemContext) -> DataFrame:
+    """Existing items whose staged description differs beyond case and punctuation, with a loader line."""
     t = M.text_changes(ctx.st, ctx.master_items, "DESCRIPTION", "description")
     return t.select(
         M.change_records(t, ["master_tc_id", F.lit("IGNORE"), "new"]).alias("inp"),
@@ -338,10 +372,12 @@ def description_changes(ctx: ItemContext) -> DataFrame:
 
 
 def type_changes(ctx: ItemContext) -> DataFrame:
+    """Existing items whose engineering type differs from the stored item type."""
     return M.attribute_changes(ctx.st, ctx.master_items, "ENGINEERING_TYPE", "item_type", ("type_current", "type_new"))
 
 
 def uom_changes(ctx: ItemContext) -> DataFrame:
+    """Existing items whose unit of measure differs from the stored unit."""
     return M.attribute_changes(
         ctx.st, ctx.master_items, "UOM", "uom", ("uom_current", "uom_new"), skip_null_old=True
     )

@@ -88,30 +88,37 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of staged rows."""
     return C.staged_row_count(_ctx(spark, data_dir))
 
 
 def distinct_item_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct staged item ids."""
     return C.distinct_item_count(_ctx(spark, data_dir))
 
 
 def sample_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A small sample of staged rows (all columns)."""
     return C.sample_staged_rows(_ctx(spark, data_dir))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL values per staged column, zeros included."""
     return C.null_counts(_ctx(spark, data_dir))
 
 
 def revision_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows per revision value, the NULL group included."""
     return C.revision_value_counts(_ctx(spark, data_dir))
 
 
 def status_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows per item status and per revision status value."""
     return C.status_value_counts(_ctx(spark, data_dir))
 
 
 def date_decades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows per decade of the creation and release dates (unreadable or NULL: 0s)."""
     return C.date_decades(_ctx(spark, data_dir))
 
 
@@ -121,74 +128,92 @@ def items_staged_twice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_suffix_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows per item id suffix (from the first colon), None when there is none."""
     return C.item_suffix_counts(_ctx(spark, data_dir))
 
 
 def items_double_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct item ids with two or more colons."""
     return C.items_double_suffix(_ctx(spark, data_dir))
 
 
 def items_missing_p_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct item ids that do not end in a P suffix after a colon."""
     return C.items_missing_p_suffix(_ctx(spark, data_dir))
 
 
 def items_multi_revision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items with several distinct revisions, with every revision listed in order."""
     return C.items_multi_revision(_ctx(spark, data_dir))
 
 
 def revisions_same_creation_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items whose different revisions share one creation date."""
     return C.revisions_same_creation_date(_ctx(spark, data_dir))
 
 
 def null_revision_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows without a revision."""
     return C.null_revision_rows(_ctx(spark, data_dir))
 
 
 def null_name_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows without an item name."""
     return C.null_name_rows(_ctx(spark, data_dir))
 
 
 def items_many_alt_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items (upper-cased id) carrying more than one alternate id."""
     return C.items_many_alt_ids(_ctx(spark, data_dir))
 
 
 def alt_ids_many_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alternate ids (upper-cased) staged on more than one item."""
     return C.alt_ids_many_items(_ctx(spark, data_dir))
 
 
 def length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values longer than the target system allows, per id, name and description limit."""
     return C.length_violations(_ctx(spark, data_dir))
 
 
 def pattern_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids and descriptions with spaces, misplaced spaces, special characters, colons or pipes."""
     return C.pattern_violations(_ctx(spark, data_dir))
 
 
 def non_ascii_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names with non-ASCII characters or backslashes, and their escaped ASCII form."""
     return C.non_ascii_names(_ctx(spark, data_dir))
 
 
 def control_char_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose name or description has control characters, with a repaired description."""
     return C.control_char_rows(_ctx(spark, data_dir))
 
 
 def uom_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allowed (unit code, unit symbol) pairs from the unit value list and the known units."""
     return C.uom_domain(_ctx(spark, data_dir))
 
 
 def invalid_uom_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units of measure that are not an allowed symbol, with how many items use each."""
     return C.invalid_uom_symbols(_ctx(spark, data_dir))
 
 
 def invalid_uom_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units of measure that are not an allowed code, with how many items use each."""
     return C.invalid_uom_codes(_ctx(spark, data_dir))
 
 
 def owning_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows per owning group, with the group's site, unit, parent and ERP."""
     return C.owning_group_counts(_ctx(spark, data_dir))
 
 
 def batch_issue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load batch, how many staged rows fail each row-level issue check."""
     return C.batch_issue_counts(_ctx(spark, data_dir))
 
 
@@ -196,46 +221,57 @@ def batch_issue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def items_in_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged items already in the warehouse master, one row per stored copy."""
     return C.items_in_warehouse(_ctx(spark, data_dir))
 
 
 def items_at_site_unowned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of staged rows and master copies held and owned at the chosen site."""
     return C.items_at_site_unowned(_ctx(spark, data_dir))
 
 
 def alt_ids_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged alternate ids already registered, with the item holding each."""
     return C.alt_ids_in_use(_ctx(spark, data_dir))
 
 
 def alt_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged items whose registered alternate id differs from the staged one."""
     return C.alt_id_conflicts(_ctx(spark, data_dir))
 
 
 def revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged revision of an existing item paired with every stored revision that differs, with a loader line."""
     return C.revision_changes(_ctx(spark, data_dir))
 
 
 def existing_multi_revision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Existing items whose staged rows joined to stored revisions give more than one row."""
     return C.existing_multi_revision(_ctx(spark, data_dir))
 
 
 def status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Existing items whose staged status differs from the stored one, with a loader line."""
     return C.status_changes(_ctx(spark, data_dir))
 
 
 def name_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Existing items whose staged name differs beyond case and punctuation, with a loader line."""
     return C.name_changes(_ctx(spark, data_dir))
 
 
 def description_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Existing items whose staged description differs beyond case and punctuation, with a loader line."""
     return C.description_changes(_ctx(spark, data_dir))
 
 
 def type_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Existing items whose engineering type differs from the stored item type."""
     return C.type_changes(_ctx(spark, data_dir))
 
 
 def uom_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Existing items whose unit of measure differs from the stored unit."""
     return C.uom_changes(_ctx(spark, data_dir))
 
 
@@ -279,14 +315,17 @@ def update_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct staged item ids (HyperLogLog, about 1% error)."""
     return sketches.approx_distinct(_ctx(spark, data_dir).st, "TC_ID", "distinct_items")
 
 
 def approx_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated frequent values (at least 1% of rows) of item id, unit, status and owning group."""
     return sketches.frequent_values(_ctx(spark, data_dir).st, ["TC_ID", "UOM", "ITEM_STATUS", "OWNINGGROUP"])
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile length of each staged text column."""
     s = _ctx(spark, data_dir).s
     return sketches.length_quantiles(s, [c for c, t in s.dtypes if t == "string"])
 
