@@ -86,3 +86,21 @@ def test_build_domain(spark):
     )
     symbols = spark.createDataFrame([("u0", "EA"), ("u1", "kg"), ("u2", "M")], "unit_ref string, symbol string")
     assert sorted(tuple(r) for r in V.build_domain(values, symbols).collect()) == [("EACH", "EA"), ("KG", "kg")]
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from stagewise.plans import item_checks as C
+    from stagewise.plans.item_checks import ItemContext
+
+    def run(parts):
+        spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+        try:
+            ctx = ItemContext.load(spark, sf001)
+            out = {}
+            for name in ("items_multi_revision", "owning_group_counts", "revision_changes", "length_violations"):
+                out[name] = sorted(map(str, getattr(C, name)(ctx).collect()))
+            return out
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+    assert run(3) == run(17)
