@@ -51,6 +51,30 @@ def sample_rows(df: DataFrame, n: int = 200, order_by: Sequence[str | Column] |
     return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
 
 
+def sample_distinct_rows(
+    df: DataFrame, n: int = 200, finish=None, first_take: int | None = None
+) -> DataFrame:
+    """V3 over a table that still holds exact repeats: up to ``n`` distinct rows.
+
+    Takes a bounded head of ``df`` (checkpointed, so it is the same rows when
+    counted and when returned), removes repeats within it, and takes more only
+    when repeats leave fewer than ``n`` rows. The result equals sampling the
+    deduplicated table, without deduplicating the whole table first.
+    ``finish`` is applied to the chosen rows (for example, column typing).
+    """
+    from stagewise.workspace import cut_lineage
+
+    take = first_take or 4 * n
+    while True:
+        head = cut_lineage(df.limit(take))
+        distinct = head.dropDuplicates()
+        rows, kept = head.count(), distinct.count()
+        if kept >= n or rows < take:
+            out = finish(distinct) if finish else distinct
+            return out.limit(n)
+        take *= 4
+
+
 def duplicate_keys(
     df: DataFrame, keys: Sequence[str | Column], ignore_case: bool = True, count_alias: str = "cnt"
 ) -> DataFrame:

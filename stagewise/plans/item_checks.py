@@ -154,8 +154,19 @@ def distinct_item_count(ctx: ItemContext) -> DataFrame:
 
 
 def sample_staged_rows(ctx: ItemContext, order_by: list[str] | None = None) -> DataFrame:
-    """A small sample of staged rows (all columns)."""
-    return V.sample_rows(ctx.s, ctx.params.sample_size, order_by)
+    """A small sample of staged rows (all columns).
+
+    Without an ordering, any rows of S will do, so a bounded head of the
+    cleaned rows is deduplicated instead of the whole table; the date columns
+    are then typed as S types them.
+    """
+    if order_by or ctx.staged is not None:
+        return V.sample_rows(ctx.s, ctx.params.sample_size, order_by)
+    from stagewise.operators.cleaning import apply_date_decisions, decide_dates
+
+    cleaned = ctx.sc
+    decisions = decide_dates(cleaned)
+    return V.sample_distinct_rows(cleaned, ctx.params.sample_size, lambda d: apply_date_decisions(d, decisions))
 
 
 def null_counts(ctx: ItemContext, columns: tuple[str, ...] | None = None) -> DataFrame:

@@ -104,3 +104,11 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
             spark.conf.set("spark.sql.shuffle.partitions", "8")
 
     assert run(3) == run(17)
+
+
+def test_sample_distinct_rows_grows_past_repeats(spark):
+    rows = [(1,)] * 50 + [(i,) for i in range(2, 12)]
+    df = spark.createDataFrame(rows, "x int").coalesce(1)
+    got = [r[0] for r in V.sample_distinct_rows(df, 5, first_take=10).collect()]
+    assert len(got) == 5 and len(set(got)) == 5
+    assert sorted(r[0] for r in V.sample_distinct_rows(df, 100).collect()) == list(range(1, 12))
