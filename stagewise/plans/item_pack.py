@@ -7,6 +7,9 @@ rules (``kind="count"``) form the pack's summary.
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from stagewise.functions.text import CONTROL, NON_ASCII
 from stagewise.plans import item_checks as C
 from stagewise.plans.packs import Rule
 
@@ -16,18 +19,33 @@ ISSUE, INFO = "ISSUE", "INFO"
 def _length(label: str, severity: str) -> Rule:
     check = next(c for c in C.LENGTH_CHECKS if c[0] == label)
     return Rule(f"length_violations:{label}", severity, lambda ctx: C.length_violations(ctx, (check,)),
-                definition=f"values of {check[1]} longer than {check[2]} characters")
+                definition=f"values of {check[1]} longer than {check[2]} characters",
+                row_test=lambda ctx: F.length(check[1]) > check[2])
 
 
 def _pattern(label: str, severity: str) -> Rule:
     check = next(c for c in C.PATTERN_CHECKS if c[0] == label)
     return Rule(f"pattern_violations:{label}", severity, lambda ctx: C.pattern_violations(ctx, (check,)),
-                definition=f"values of {check[1]} matching {check[2]}")
+                definition=f"values of {check[1]} matching {check[2]}",
+                row_test=lambda ctx: F.col(check[1]).rlike(check[2]))
 
 
 def _non_ascii(column: str) -> Rule:
     return Rule(f"non_ascii_names:{column}", INFO, lambda ctx: C.non_ascii_names(ctx, (column,)),
-                definition=f"{column} with non-ASCII characters or backslashes, escaped")
+                definition=f"{column} with non-ASCII characters or backslashes, escaped",
+                row_test=lambda ctx: F.col(column).rlike(NON_ASCII))
+
+
+def _null_rows(name: str, column: str) -> Rule:
+    rule = _rule(name, ISSUE)
+    return Rule(rule.name, rule.severity, rule.build, definition=rule.definition,
+                row_test=lambda ctx: F.col(column).isNull())
+
+
+def _control_rows() -> Rule:
+    rule = _rule("control_char_rows", ISSUE)
+    return Rule(rule.name, rule.severity, rule.build, definition=rule.definition,
+                row_test=lambda ctx: F.col("DESCRIPTION").rlike(CONTROL) | F.col("NAME").rlike(CONTROL))
 
 
 def _nulls(column: str) -> Rule:
@@ -65,7 +83,7 @@ ITEM_PACK: list[Rule] = [
     _rule("items_missing_p_suffix", INFO),
     _rule("items_multi_revision", ISSUE, "count", "tc_id", "rev_count"),
     _rule("revisions_same_creation_date", ISSUE),
-    _rule("null_revision_rows", ISSUE),
+    _null_rows("null_revision_rows", "REVISION"),
     _rule("revision_value_counts", INFO, "count", "revision", "cnt"),
     _length("TC_ID>30", ISSUE),
     _length("TC_ID>32", ISSUE),
@@ -79,7 +97,7 @@ ITEM_PACK: list[Rule] = [
     _pattern("ALTERNATEID:MISPLACED", INFO),
     _pattern("ALTERNATEID:SPECIAL", INFO),
     _pattern("ALTERNATEID:COLON", ISSUE),
-    _rule("null_name_rows", ISSUE),
+    _null_rows("null_name_rows", "NAME"),
     _length("NAME>30", INFO),
     _length("NAME>32", INFO),
     _non_ascii("NAME"),
@@ -89,7 +107,7 @@ ITEM_PACK: list[Rule] = [
     _nulls("DESCRIPTION"),
     _length("DESCRIPTION>240", INFO),
     _pattern("DESCRIPTION:PIPE", INFO),
-    _rule("control_char_rows", ISSUE),
+    _control_rows(),
     _nulls("REV_RELEASE_DATE"),
     _nulls("REV_CREATION_DATE"),
     _decades("REV_RELEASE_DATE"),

@@ -380,7 +380,10 @@ def pack_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = stage_item_table(spark, data_dir).frame.persist()
     try:
         ctx = ItemContext(spark, data_dir, staged=staged)
-        run = run_pack(spark, ITEM_PACK, ctx, table_name="ITEM_STAGE", mode="REPORT", package="ITEM_LOAD")
+        run = run_pack(
+            spark, ITEM_PACK, ctx, table_name="ITEM_STAGE", mode="REPORT", package="ITEM_LOAD",
+            fuse_over=lambda c: c.st,
+        )
         append_audit_log(run)
     finally:
         staged.unpersist()

@@ -21,7 +21,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagewise.sinks.tables import observe_rows, observed_rows, write_table
@@ -41,6 +41,8 @@ class Rule:
     ``kind`` is ``"count"`` for counting rules, the ones a summary runs;
     ``group_col`` and ``count_col`` name the result columns that a summary
     reports as group and count (no ``group_col``: the group is NULL).
+    ``row_test`` is set for rules whose result is one row per staged row
+    passing a test: their row counts can then share one scan.
     """
 
     name: str
@@ -50,6 +52,7 @@ class Rule:
     group_col: str | None = None
     count_col: str | None = None
     definition: str = ""
+    row_test: Callable[[object], Column] | None = None
 
 
 @dataclass
@@ -108,21 +111,33 @@ def run_pack(
     clock: Callable[[], dt.datetime] = utc_now,
     sink: Sink = count_rows,
     concurrency: int = 8,
+    fuse_over: Callable[[object], DataFrame] | None = None,
 ) -> PackRun:
     """P1/P3: run ``rules`` over ``ctx`` and build the audit log.
 
     Rule names must be unique. ``seq`` follows the order of ``rules`` from 1,
     whatever order the jobs finish in. ``result`` is the number of result rows
     (so a single count logs 1) and NULL for a failed rule.
+
+    When only counts are wanted (the default sink) and ``fuse_over`` gives the
+    table that rules with a ``row_test`` filter, their counts come from one
+    shared aggregate over it; if that job fails, each of them runs alone, so
+    a failure still stays with its rule.
     """
     names = [r.name for r in rules]
     dupes = {n for n in names if names.count(n) > 1}
     if dupes:
         raise ValueError(f"repeated rule names: {sorted(dupes)}")
     run_date = clock()
+    fused = _fused_counts(rules, ctx, fuse_over) if sink is count_rows and fuse_over is not None else {}
     with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
-        futures = [pool.submit(_run_one, i, r, ctx, sink) for i, r in enumerate(rules, start=1)]
-        outcomes = [f.result() for f in futures]
+        futures = {
+            i: pool.submit(_run_one, i, r, ctx, sink) for i, r in enumerate(rules, start=1) if r.name not in fused
+        }
+        outcomes = [
+            RuleOutcome(i, r, fused[r.name], None, None) if r.name in fused else futures[i].result()
+            for i, r in enumerate(rules, start=1)
+        ]
     rows = [
         (o.seq, run_date, table_name.upper(), mode.upper(), package.upper(), o.rule.name, o.rows, o.rule.definition)
         for o in outcomes
@@ -130,6 +145,21 @@ def run_pack(
     return PackRun(outcomes, spark.createDataFrame(rows, AUDIT_SCHEMA), run_date)
 
 
+def _fused_counts(rules: Sequence[Rule], ctx, fuse_over) -> dict[str, int]:
+    """Row counts of all ``row_test`` rules from one aggregate; empty if it fails."""
+    tested = [r for r in rules if r.row_test is not None]
+    if not tested:
+        return {}
+    try:
+        base = fuse_over(ctx)
+        aggs = [F.count_if(F.coalesce(r.row_test(ctx), F.lit(False))).alias(f"r{i}") for i, r in enumerate(tested)]
+        row = base.agg(*aggs).first()
+        return {r.name: int(row[f"r{i}"]) for i, r in enumerate(tested)}
+    except Exception as e:  # each rule then runs on its own and records its own failure
+        log.warning("fused counts failed, running rules one by one: %s", e)
+        return {}
+
+
 def append_audit_log(run: PackRun, table: str = "pack_run_log") -> str:
     """Append the run's audit rows to the run log table."""
     return write_table(run.log, table, mode="append")

@@ -64,3 +64,17 @@ def test_loader_file_header_crlf_and_empty(spark, scratch):
     assert data.startswith(b"INPUT\r\n") and sorted(data.split(b"\r\n")[1:-1]) == [b"A|1", b"B|2"]
     assert write_loader_input(df.where("false"), folder, "name_changes") is None
     assert not any(p.startswith("name_changes") or p.startswith("_writing") for p in os.listdir(folder))
+
+
+def test_fused_counts_match_and_fall_back(spark):
+    df = spark.createDataFrame([("a",), (None,), ("bb",)], "x string")
+    rules = [
+        Rule("nulls", "INFO", lambda c: c.df.where("x IS NULL"), row_test=lambda c: F.col("x").isNull()),
+        Rule("long", "INFO", lambda c: c.df.where("length(x) > 1"), row_test=lambda c: F.length("x") > 1),
+        Rule("plain", "INFO", lambda c: c.df),
+    ]
+    run = run_pack(spark, rules, Ctx(spark, df), "t", fuse_over=lambda c: c.df)
+    assert [o.rows for o in run.outcomes] == [1, 1, 3]
+    broken = [Rule("bad", "INFO", lambda c: c.df.select("nope"), row_test=lambda c: F.col("nope").isNull())] + rules
+    run = run_pack(spark, broken, Ctx(spark, df), "t", fuse_over=lambda c: c.df)
+    assert [o.rows for o in run.outcomes] == [None, 1, 1, 3]
