@@ -64,6 +64,8 @@ def title_case(c: str | Column) -> Column:
     """Capitalise each letter that follows a non-letter and lower the rest.
 
     ``phase-out`` gives ``Phase-Out``, which ``initcap`` would not.
+    Capitalising is upper-casing; the few letters with a separate title-case
+    form (digraphs such as U+01C4, or ß) become their upper-case form.
     """
     runs = F.regexp_extract_all(col_of(c), F.lit(TITLE_RUNS), 0)
     cased = F.transform(runs, lambda r: F.concat(F.upper(F.left(r, F.lit(1))), F.lower(F.substring(r, 2, 1 << 30))))

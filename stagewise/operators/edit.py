@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from stagewise.sinks.tables import save_new_version
 
+log = logging.getLogger(__name__)
+
 
 def _expr(e: str | Column) -> Column:
     return F.expr(e) if isinstance(e, str) else e
@@ -56,10 +59,15 @@ def update_rows(df: DataFrame, assignments: dict[str, str | Column], where: str
 
 
 def save_update(result: UpdateResult, base_table: str) -> UpdateResult:
-    """Keep an update as a new version of a table; the version being read stays."""
+    """Keep an update as a new version of a table; the version being read stays.
+
+    The matched-row count is known once the write has run and is logged.
+    """
     name = save_new_version(result.frame, base_table)
     spark = result.frame.sparkSession
-    return UpdateResult(spark.table(name), result.observation, name)
+    saved = UpdateResult(spark.table(name), result.observation, name)
+    log.info("update of %s matched %d rows; saved as %s", base_table, saved.matched, name)
+    return saved
 
 
 def preview_update(

@@ -11,7 +11,6 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from stagewise.operators.cleaning import (
     DateDecision,
@@ -70,14 +69,12 @@ def spread(df: DataFrame) -> DataFrame:
     Cleaning is CPU work per row; a small input stored in one or two Parquet
     row groups would otherwise be cleaned by one or two tasks. Large inputs
     already have at least as many splits as cores and are left as they are.
-    Rows are placed by a hash of their content, which is deterministic (a
-    retried task sends each row to the same place) and needs no pre-sort.
+    Round-robin placement references no column, so column pruning still
+    reaches the scan (a hash of the row would force reading every column).
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     parts = df.rdd.getNumPartitions()
-    if parts >= cores:
-        return df
-    return df.repartition(cores, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+    return df.repartition(cores) if parts < cores else df
 
 
 def stage_frame(

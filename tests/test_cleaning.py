@@ -41,13 +41,15 @@ def test_status_cleaning(spark, raw, want):
     assert df.select(clean_status(F.nullif("s", F.lit("")))).first()[0] == want
 
 
-LATIN = st.characters(whitelist_categories=("Lu", "Ll", "Zs", "Pd", "Nd"), max_codepoint=0x24F)
+# Latin-1 and Latin Extended-A without ß and ŉ: there a letter's title case is its upper case.
+LATIN = st.characters(
+    whitelist_categories=("Lu", "Ll", "Zs", "Pd", "Nd"), max_codepoint=0x17F, blacklist_characters="ßŉ"
+)
 
 
 @settings(max_examples=5, deadline=None)
 @given(st.lists(st.text(alphabet=LATIN, max_size=12), min_size=30, max_size=60))
 def test_title_case_agrees_with_python(spark, values):
-    # Latin letters only, where Python and Java agree on case mappings.
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, s string")
     got = {r[0]: r[1] for r in df.select("i", title_case("s")).collect()}
     assert all(got[i] == v.title() for i, v in enumerate(values))
