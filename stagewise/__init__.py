@@ -1,4 +1,4 @@
-"""stagewise: stage, clean, check and reconcile tabular item data on Spark.
+"""Stagewise: stage, clean, check and reconcile tabular item data on Spark.
 
 Subpackages:
 

@@ -37,24 +37,24 @@ def _rows_of(structs: list[Column]) -> Column:
 
 
 def row_count(df: DataFrame, alias: str = "cnt") -> DataFrame:
-    """V1: number of rows."""
+    """Number of rows."""
     return df.agg(F.count(F.lit(1)).alias(alias))
 
 
 def distinct_count(df: DataFrame, column: str, alias: str = "cnt") -> DataFrame:
-    """V2: exact number of distinct non-NULL values."""
+    """Exact number of distinct non-NULL values."""
     return df.agg(F.count_distinct(_c(column)).alias(alias))
 
 
 def sample_rows(df: DataFrame, n: int = 200, order_by: Sequence[str | Column] | None = None) -> DataFrame:
-    """V3: up to ``n`` rows; an ordering makes the choice repeatable."""
+    """Up to ``n`` rows; an ordering makes the choice repeatable."""
     return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
 
 
 def sample_distinct_rows(
     df: DataFrame, n: int = 200, finish=None, first_take: int | None = None
 ) -> DataFrame:
-    """V3 over a table that still holds exact repeats: up to ``n`` distinct rows.
+    """Over a table that still holds exact repeats: up to ``n`` distinct rows.
 
     Takes a bounded head of ``df`` (checkpointed, so it is the same rows when
     counted and when returned), removes repeats within it, and takes more only
@@ -78,7 +78,7 @@ def sample_distinct_rows(
 def duplicate_keys(
     df: DataFrame, keys: Sequence[str | Column], ignore_case: bool = True, count_alias: str = "cnt"
 ) -> DataFrame:
-    """V4: every row whose key occurs more than once, with the group size.
+    """Every row whose key occurs more than once, with the group size.
 
     NULL key parts group together. Group sizes come from a map-side partially
     aggregated ``groupBy``; only keys that repeat are joined back (NULL-safe),
@@ -97,14 +97,14 @@ def duplicate_keys(
 
 
 def null_rows(df: DataFrame, column: str, keys: Sequence[str], aliases: Sequence[str] | None = None) -> DataFrame:
-    """V5: rows where ``column`` is NULL, projected to ``keys`` and the column."""
+    """Rows where ``column`` is NULL, projected to ``keys`` and the column."""
     cols = [*keys, column]
     names = aliases or [c.lower() for c in cols]
     return df.where(_c(column).isNull()).select(*[_c(c).alias(a) for c, a in zip(cols, names, strict=True)])
 
 
 def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """V6: NULLs per column, zeros included: ``(column_name, null_count)``."""
+    """NULLs per column, zeros included: ``(column_name, null_count)``."""
     columns = list(columns or df.columns)
     agg = df.agg(*[F.count_if(_c(c).isNull()).alias(f"n{i}") for i, c in enumerate(columns)])
     return agg.select(
@@ -115,7 +115,7 @@ def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
 
 
 def value_counts(df: DataFrame, column: str | Column, value_alias: str, count_alias: str = "cnt") -> DataFrame:
-    """V7: rows per value, the NULL group included."""
+    """Rows per value, the NULL group included."""
     c = _c(column) if isinstance(column, str) else column
     return df.groupBy(c.alias(value_alias)).agg(F.count(F.lit(1)).alias(count_alias))
 
@@ -123,7 +123,7 @@ def value_counts(df: DataFrame, column: str | Column, value_alias: str, count_al
 def multi_value_counts(
     df: DataFrame, columns: Sequence[str], value_alias: str = "value", count_alias: str = "count"
 ) -> DataFrame:
-    """V7 over several columns in one scan: ``(column_name, value, count)``."""
+    """Over several columns in one scan: ``(column_name, value, count)``."""
     unpivoted = df.select(
         F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), _c(c).cast("string").alias(value_alias)) for c in columns]))
     )
@@ -131,12 +131,12 @@ def multi_value_counts(
 
 
 def pattern_counts(df: DataFrame, column: str, value_alias: str = "suffix", missing: str = "None") -> DataFrame:
-    """V8: rows per identifier suffix (from the first colon), ``missing`` for none."""
+    """Rows per identifier suffix (from the first colon), ``missing`` for none."""
     return value_counts(df, id_suffix(_c(column), missing), value_alias)
 
 
 def decade_histogram(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """V9: rows per decade of each date column: ``(column_name, decade, count)``.
+    """Rows per decade of each date column: ``(column_name, decade, count)``.
 
     Text columns are parsed with the staging date formats; a NULL or
     unparseable date falls in ``0s``.
@@ -150,7 +150,7 @@ def decade_histogram(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def length_violations(df: DataFrame, checks: Sequence[tuple[str, str, int]], key: str) -> DataFrame:
-    """V10: values longer than a limit: ``(check_name, tc_id, value, length)``.
+    """Values longer than a limit: ``(check_name, tc_id, value, length)``.
 
     ``checks`` holds ``(label, column, limit)``; lengths count code points.
     """
@@ -170,13 +170,13 @@ def length_violations(df: DataFrame, checks: Sequence[tuple[str, str, int]], key
 
 
 def like_violations(df: DataFrame, column: str, pattern: str, negate: bool = False, alias: str | None = None) -> DataFrame:
-    """V11: distinct values that match (or with ``negate``, fail) a LIKE pattern."""
+    """Distinct values that match (or with ``negate``, fail) a LIKE pattern."""
     test = _c(column).like(pattern)
     return df.where(~test if negate else test).select(_c(column).alias(alias or column.lower())).distinct()
 
 
 def regex_violations(df: DataFrame, checks: Sequence[tuple[str, str, str]], key: str) -> DataFrame:
-    """V12: rows failing a pattern check: ``(check_name, tc_id, value)``.
+    """Rows failing a pattern check: ``(check_name, tc_id, value)``.
 
     ``checks`` holds ``(label, column, java_regex)``.
     """
@@ -191,7 +191,7 @@ def regex_violations(df: DataFrame, checks: Sequence[tuple[str, str, str]], key:
 
 
 def non_ascii(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
-    """V13: values with non-ASCII characters or backslashes and their escaped form."""
+    """Values with non-ASCII characters or backslashes and their escaped form."""
     structs = [
         F.when(
             _c(col).rlike(NON_ASCII),
@@ -208,7 +208,7 @@ def non_ascii(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
 
 
 def control_chars(df: DataFrame, columns: Sequence[str], repair: str, key: str) -> DataFrame:
-    """V14: rows with a control character in any listed column, and ``repair`` repaired."""
+    """Rows with a control character in any listed column, and ``repair`` repaired."""
     hit = None
     for col in columns:
         t = _c(col).rlike(CONTROL)
@@ -222,7 +222,7 @@ def control_chars(df: DataFrame, columns: Sequence[str], repair: str, key: str)
 def multi_valued(
     df: DataFrame, key: str, value: str, key_alias: str, count_alias: str, list_alias: str, sep: str = ", "
 ) -> DataFrame:
-    """V15: keys with several distinct values, with a sorted list keeping repeats.
+    """Keys with several distinct values, with a sorted list keeping repeats.
 
     Rows are first reduced to ``(key, value, occurrences)`` map-side, so the
     per-key list is built from distinct values and expanded by count; a key
@@ -245,7 +245,7 @@ def multi_valued(
 def tied_versions(
     df: DataFrame, key: str, at: str, version: str, aliases: tuple[str, str, str, str], sep: str = ", "
 ) -> DataFrame:
-    """V16: ``(key, at)`` pairs shared by several distinct versions, listed without repeats."""
+    """``(key, at)`` pairs shared by several distinct versions, listed without repeats."""
     k, a, cnt, lst = aliases
     grouped = (
         df.where(_c(version).isNotNull())
@@ -259,7 +259,7 @@ def tied_versions(
 def dependency_violations(
     df: DataFrame, determinant: str, dependent: str, alias: str, count_alias: str = "cnt", skip_null: bool = False
 ) -> DataFrame:
-    """V17: upper-cased determinants with more than one distinct dependent."""
+    """Upper-cased determinants with more than one distinct dependent."""
     src = df.where(_c(determinant).isNotNull()) if skip_null else df
     return (
         src.groupBy(F.upper(_c(determinant)).alias(alias))
@@ -274,7 +274,7 @@ def build_domain(
     list_name: str = "units",
     marker: str = "ERP",
 ) -> DataFrame:
-    """V18: allowed ``(code, symbol)`` pairs of a value list.
+    """Allowed ``(code, symbol)`` pairs of a value list.
 
     Rows of the named list whose description contains ``marker`` are keyed by
     the description's text before its first comma, upper-cased (no comma, or
@@ -293,7 +293,7 @@ def build_domain(
 def invalid_values(
     df: DataFrame, column: str, allowed: DataFrame, allowed_column: str, key: str, value_alias: str, count_alias: str = "cnt"
 ) -> DataFrame:
-    """V19: values outside a domain, each with its count of distinct keys.
+    """Values outside a domain, each with its count of distinct keys.
 
     Aggregated to one row per value before the anti join, which then only
     sees the distinct values. NULL never matches, so it is always invalid.
@@ -312,7 +312,7 @@ def enriched_counts(
     value_alias: str,
     count_alias: str = "cnt",
 ) -> DataFrame:
-    """V20: rows per value with a dimension's attributes (matched ignoring case).
+    """Rows per value with a dimension's attributes (matched ignoring case).
 
     Counts are taken after the join, so a dimension key listed twice counts
     its rows twice; unmatched values (NULL included) stay with NULL

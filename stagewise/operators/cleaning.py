@@ -104,7 +104,7 @@ def clean_columns(
 
 
 def to_text(df: DataFrame, na_values: tuple[str, ...] = ("",)) -> DataFrame:
-    """C2: every column as text, with each value in ``na_values`` (at least the empty string) NULL."""
+    """Every column as text, with each value in ``na_values`` (at least the empty string) NULL."""
     return clean_columns(df, na_values=na_values, to_text=True, id_columns=[], status_columns=[])
 
 
@@ -176,7 +176,7 @@ def apply_date_decisions(df: DataFrame, decisions: list[DateDecision]) -> DataFr
 
 
 def coerce_dates(df: DataFrame, columns: list[str] | None = None) -> tuple[DataFrame, list[DateDecision]]:
-    """C5: decide and apply date typing; returns the typed frame and the decisions."""
+    """Decide and apply date typing; returns the typed frame and the decisions."""
     decisions = decide_dates(df, columns)
     return apply_date_decisions(df, decisions), decisions
 
@@ -195,7 +195,7 @@ def storage_types(
     clob_marker: str | None = None,
     skip_non_text: bool = True,
 ) -> DataFrame:
-    """C6: a storage type and width for each column, first matching rule wins.
+    """A storage type and width for each column, first matching rule wins.
 
     Typed date column: ``DATE``; date column left as text: no type; name
     containing ``clob_marker``: ``CLOB``; all NULL: ``VARCHAR`` 555 when the
@@ -226,7 +226,7 @@ def storage_types(
 
 
 def map_source_types(df: DataFrame, numbers: str = "exact") -> DataFrame:
-    """C8: cast extracted columns to storage types.
+    """Cast extracted columns to storage types.
 
     Dates become ``timestamp_ntz``; with ``numbers="float"`` every numeric
     column becomes ``double`` (the lossy mapping some targets need), otherwise

@@ -19,13 +19,13 @@ def _expr(e: str | Column) -> Column:
 
 
 def select_rows(df: DataFrame, columns: Sequence[str | Column], where: str | Column | None = None) -> DataFrame:
-    """T1: project SQL expressions (or ``*``) of the rows matching ``where``."""
+    """Project SQL expressions (or ``*``) of the rows matching ``where``."""
     src = df.where(_expr(where)) if where is not None else df
     return src.select(*[_expr(c) if isinstance(c, str) and c != "*" and not c.isidentifier() else c for c in columns])
 
 
 def distinct_counts(df: DataFrame, columns: Sequence[str], count_alias: str = "cnt") -> DataFrame:
-    """T2: distinct combinations of ``columns`` with how often each occurs."""
+    """Distinct combinations of ``columns`` with how often each occurs."""
     return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(count_alias))
 
 
@@ -42,7 +42,7 @@ class UpdateResult:
 
 
 def update_rows(df: DataFrame, assignments: dict[str, str | Column], where: str | Column) -> UpdateResult:
-    """T3: set columns on the rows where ``where`` is true.
+    """Set columns on the rows where ``where`` is true.
 
     Every right-hand side sees the old row; a NULL predicate leaves the row
     unchanged. The number of matched rows is observed while the result is
@@ -73,7 +73,7 @@ def save_update(result: UpdateResult, base_table: str) -> UpdateResult:
 def preview_update(
     df: DataFrame, assignments: dict[str, str | Column], where: str | Column, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """T4: old and new values of the rows an update would change; writes nothing.
+    """Old and new values of the rows an update would change; writes nothing.
 
     The predicate is evaluated on the old rows.
     """
@@ -83,6 +83,6 @@ def preview_update(
 
 
 def describe_table(df: DataFrame) -> DataFrame:
-    """T5: one row per column: position from 1, name, simple type name, nullability."""
+    """One row per column: position from 1, name, simple type name, nullability."""
     rows = [(i, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(df.schema.fields, start=1)]
     return df.sparkSession.createDataFrame(rows, "col_position int, column_name string, data_type string, nullable boolean")

@@ -71,7 +71,7 @@ def existing_records(
     key_alias: str = "tc_id",
     rename: dict[str, str] | None = None,
 ) -> DataFrame:
-    """M1: staged keys found in the master, with every master column, one row per pair."""
+    """Staged keys found in the master, with every master column, one row per pair."""
     rename = rename if rename is not None else {master_key: f"master_{master_key}"}
     s = counted(stage, [_c(key).alias(key_alias)], not_null=[key])
     m = _master(master, master_key)
@@ -83,7 +83,7 @@ def existing_records(
 def count_existing(
     stage: DataFrame, master: DataFrame, where: Column, key: str = "TC_ID", master_key: str = "tc_id", alias: str = "count"
 ) -> DataFrame:
-    """M2: number of (staged row, master row) pairs whose master row passes ``where``."""
+    """Number of (staged row, master row) pairs whose master row passes ``where``."""
     s = counted(stage, [_c(key).alias("__skey")], not_null=[key])
     m = _master(master.where(where), master_key).select("__mkey")
     m = m.groupBy("__mkey").agg(F.count(F.lit(1)).alias("__m"))
@@ -97,7 +97,7 @@ def alt_ids_in_use(
     key: str = "TC_ID",
     value: str = "ALTERNATEID",
 ) -> DataFrame:
-    """M1 on alternate ids: staged ids already registered, with their holder."""
+    """On alternate ids: staged ids already registered, with their holder."""
     s = counted(stage, [_c(key).alias("tc_id"), _c(value).alias("given_altid")], not_null=[value])
     x = xref.select(
         F.upper("alt_id").alias("__akey"),
@@ -115,7 +115,7 @@ def alt_ids_in_use(
 def xref_conflicts(
     stage: DataFrame, xref: DataFrame, key: str = "TC_ID", value: str = "ALTERNATEID"
 ) -> DataFrame:
-    """M3: same item, different registered alternate id (case-sensitive; NULLs skipped)."""
+    """Same item, different registered alternate id (case-sensitive; NULLs skipped)."""
     s = counted(stage, [_c(key).alias("tc_id"), _c(value).alias("alternateid")], not_null=[key, value])
     x = xref.where(F.col("alt_id").isNotNull()).select(F.upper("tc_id").alias("__xkey"), F.col("alt_id").alias("current_altid"))
     j = s.join(x, (s["tc_id"] == x["__xkey"]) & (s["alternateid"] != x["current_altid"]))
@@ -134,7 +134,7 @@ def _stage_master_versions(
 def version_changes(
     stage: DataFrame, master: DataFrame, versions: DataFrame, key: str = "TC_ID", version: str = "REVISION", master_key: str = "tc_id"
 ) -> DataFrame:
-    """M4: each staged version paired with every stored version that differs, with a loader line."""
+    """Each staged version paired with every stored version that differs, with a loader line."""
     t = _stage_master_versions(stage.where(_c(version).isNotNull()), master, versions, [version], key, master_key)
     t = t.where(F.col("rev_current") != _c(version))
     return expand_counts(
@@ -151,7 +151,7 @@ def version_changes(
 def existing_multi_version(
     stage: DataFrame, master: DataFrame, versions: DataFrame, key: str = "TC_ID", master_key: str = "tc_id"
 ) -> DataFrame:
-    """M5: joined (staged row, copy, stored version) triples of keys with more than one.
+    """Joined (staged row, copy, stored version) triples of keys with more than one.
 
     ``cnt`` counts triples per staged key. After pre-aggregation each key has
     only (copies x stored versions) rows, so the per-key window is small.
@@ -170,7 +170,7 @@ def _pairs(
 
 
 def status_changes(stage: DataFrame, master: DataFrame, key: str = "TC_ID", new: str = "ITEM_STATUS", old: str = "item_status", master_key: str = "tc_id") -> DataFrame:
-    """M6 for status: trimmed, upper-cased staged status against the stored one, NULL-safe."""
+    """For status: trimmed, upper-cased staged status against the stored one, NULL-safe."""
     p = _pairs(stage, master, [new], [old], key, master_key)
     differs = ~F.upper(F.trim(_c(new))).eqNullSafe(F.upper(F.col(f"m_{old}")))
     return expand_counts(
@@ -194,7 +194,7 @@ def attribute_changes(
     master_key: str = "tc_id",
     skip_null_old: bool = False,
 ) -> DataFrame:
-    """M6: NULL-safe exact difference between a staged and a stored attribute."""
+    """NULL-safe exact difference between a staged and a stored attribute."""
     m = master.where(F.col(old).isNotNull()) if skip_null_old else master
     p = _pairs(stage, m, [new], [old], key, master_key)
     differs = ~_c(new).eqNullSafe(F.col(f"m_{old}"))
@@ -210,7 +210,7 @@ def text_changes(
     key: str = "TC_ID",
     master_key: str = "tc_id",
 ) -> DataFrame:
-    """M7: pairs whose texts differ beyond case and non-word characters.
+    """Pairs whose texts differ beyond case and non-word characters.
 
     Returns ``tc_id``, the stored master id (``master_tc_id``), the stored
     value ``current``, the staged value ``new`` and the occurrence count,
@@ -225,5 +225,5 @@ def text_changes(
 
 
 def change_records(df: DataFrame, fields: Sequence[str | Column], sep: str = "|") -> Column:
-    """M9: a loader line from columns and literals; NULL fields are empty."""
+    """A loader line from columns and literals; NULL fields are empty."""
     return pipe_join(*fields, sep=sep)

@@ -113,7 +113,7 @@ def run_pack(
     concurrency: int = 8,
     fuse_over: Callable[[object], DataFrame] | None = None,
 ) -> PackRun:
-    """P1/P3: run ``rules`` over ``ctx`` and build the audit log.
+    """Run ``rules`` over ``ctx`` and build the audit log.
 
     Rule names must be unique. ``seq`` follows the order of ``rules`` from 1,
     whatever order the jobs finish in. ``result`` is the number of result rows
@@ -166,7 +166,7 @@ def append_audit_log(run: PackRun, table: str = "pack_run_log") -> str:
 
 
 def summarize_pack(rules: Sequence[Rule], ctx) -> DataFrame:
-    """P2: the counting rules only, as ``(rule, grp, count)``; writes nothing.
+    """The counting rules only, as ``(rule, grp, count)``; writes nothing.
 
     One row per result row of each counting rule; ``grp`` is the group value
     as text (NULL for a single count). The branches are combined lazily into
@@ -186,7 +186,7 @@ def summarize_pack(rules: Sequence[Rule], ctx) -> DataFrame:
 
 
 def findings_sink(directory: str, fmt: str = "parquet") -> Sink:
-    """K3: write each non-empty rule's result as ``<title> - Rows <n>``.
+    """Write each non-empty rule's result as ``<title> - Rows <n>``.
 
     ``fmt`` is a Spark file format (``parquet``, ``csv``, ...) or ``xlsx``
     (workbooks, one per partition). Headers are upper-cased. The row count is observed during the write; the

@@ -132,7 +132,7 @@ def stage_item_table(spark: SparkSession, data_dir: str, target: str = ITEM_STAG
 def clone_item_batch_table(
     spark: SparkSession, data_dir: str, load_id: str, target: str | None = None
 ) -> Staged:
-    """E2: one batch of the shared item staging table as its own staged table.
+    """One batch of the shared item staging table as its own staged table.
 
     Repeats are removed before date typing, and the date decision covers
     this batch alone.

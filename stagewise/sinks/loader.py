@@ -12,7 +12,7 @@ HEADER_FILE = "part-0000-header"
 
 
 def write_loader_input(df: DataFrame, directory: str, name: str) -> tuple[str, int] | None:
-    """K4 (utility mode): write a one-column result as ``<name>_<n>.txt``.
+    """(utility mode): write a one-column result as ``<name>_<n>.txt``.
 
     The output is a folder of UTF-8 text parts with CRLF line ends, values
     written as they are (no quoting, no trimming). Its first file, named to
@@ -40,7 +40,7 @@ def write_loader_input(df: DataFrame, directory: str, name: str) -> tuple[str, i
 def write_loader_inputs(
     results: dict[str, DataFrame], directory: str, mode: str = "utility"
 ) -> list[tuple[str, str, int]]:
-    """K4: loader inputs for several rule results.
+    """Loader inputs for several rule results.
 
     In ``utility`` mode a one-column result becomes a text file (see
     ``write_loader_input``); wider results, and every result in ``bulk``

@@ -42,7 +42,7 @@ def write_table(
     jdbc_properties: dict | None = None,
     column_types: str | None = None,
 ) -> str:
-    """K1: replace (or append to) a table; returns the stored, lower-cased name.
+    """Replace (or append to) a table; returns the stored, lower-cased name.
 
     Without ``jdbc_url`` the table is registered in the session catalog and
     stored at ``path``, by default a folder named after the table below the

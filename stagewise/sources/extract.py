@@ -58,12 +58,12 @@ def jdbc_source(name: str, url: str, properties: dict | None = None) -> Source:
 
 
 def read_query(spark: SparkSession, source: Source, query: str) -> DataFrame:
-    """S5: one query's result at one source, with its own column names and types."""
+    """One query's result at one source, with its own column names and types."""
     return source.read(spark, query)
 
 
 def site_table(spark: SparkSession, sites: dict[str, str], site: str, name: str) -> DataFrame:
-    """S8: a master table as held at ``site``.
+    """A master table as held at ``site``.
 
     ``sites`` maps a site code to where its tables live: a catalog namespace
     (``"ns"`` gives ``ns.<name>``) or a folder (``"/path"`` or a URI gives
@@ -100,7 +100,7 @@ def extract_sources(
     is_failover_error: Callable[[Exception], bool] = is_read_only_error,
     parallelism: int = 4,
 ) -> tuple[DataFrame, ExtractReport]:
-    """S6/S7: the same query on each source, unioned by name, repeats kept.
+    """The same query on each source, unioned by name, repeats kept.
 
     ``wanted`` is ``"all"`` (every source but ``exclude``), one name or a
     list. Unknown names are reported and skipped; a failing source is

@@ -16,7 +16,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_batch(df: DataFrame, load_id: str, id_column: str = "load_id", exact: bool = False) -> DataFrame:
-    """S4: the rows of one load batch of a shared staging table.
+    """The rows of one load batch of a shared staging table.
 
     By default the batch test compares the cleaned identifier (stripped,
     upper-cased) on both sides, so padding or case drift in either does not

@@ -1 +1 @@
-"""streaming."""
+"""Structured Streaming jobs: continuous staging and the running per-batch profile."""
