@@ -24,9 +24,6 @@ from stagewise.functions.text import (
     repair_control,
 )
 
-Check = tuple[str, str, object]
-
-
 def _c(name: str) -> Column:
     return F.col(f"`{name}`")
 

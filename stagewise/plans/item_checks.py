@@ -46,11 +46,8 @@ PATTERN_CHECKS = (
 NON_ASCII_COLUMNS = ("NAME", "NAME2")
 DATE_DECADE_COLUMNS = ("REV_RELEASE_DATE", "REV_CREATION_DATE")
 STATUS_COLUMNS = ("ITEM_STATUS", "REVISION_STATUS")
-COUNTED_NULL_COLUMNS = ("NAME2", "DESCRIPTION", "REV_RELEASE_DATE", "REV_CREATION_DATE")
 CONTROL_COLUMNS = ("DESCRIPTION", "NAME")
 
-MASTER_TABLES = ("master_items", "master_revisions", "alt_ids", "unit_values", "unit_symbols", "owning_groups")
-
 
 @dataclass
 class ItemParams:
