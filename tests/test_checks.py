@@ -1,4 +1,8 @@
-"""Check operators on small rows built here, including odd values."""
+"""Check operators on small rows built here, including odd values.
+
+All rows are made up for the test; the control characters, backslashes and
+non-ASCII letters in them are deliberate.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Cleaning, typing and dedup semantics on small rows built here."""
+"""Cleaning, typing and dedup semantics on small rows built here.
+
+All rows are made up for the test, including the deliberately dirty values
+(padding, NA words, broken dates).
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Editing a staged table, and extracts over several sources."""
+"""Editing a staged table, and extracts over several sources.
+
+Rows and sources are made up for the test; one source fails on purpose.
+"""
 
 from __future__ import annotations
 

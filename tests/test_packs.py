@@ -1,4 +1,7 @@
-"""Rule packs: failures are logged without stopping; pack files; loader files."""
+"""Rule packs: failures are logged without stopping; pack files; loader files.
+
+Rules, SQL and rows here are made up for the test; one rule is broken on purpose.
+"""
 
 from __future__ import annotations
 
