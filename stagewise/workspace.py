@@ -47,5 +47,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def local_path(path: str) -> str:
-    """A ``file:`` URI as a plain path for Python file I/O on executors."""
-    return path[len("file:"):] if path.startswith("file:") else path
+    """A ``file:`` URI or plain path as a path for Python file I/O on executors.
+
+    Other schemes (``hdfs:``, ``s3a:``, ...) are rejected: code running in
+    Python tasks can only write to a file system mounted on every executor.
+    """
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    if "://" in path:
+        raise ValueError(f"{path} is not on a mounted file system; workbooks need a shared mount")
+    return path
