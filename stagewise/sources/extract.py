@@ -150,6 +150,7 @@ def extract_sources(
                 report.failed[name] = f"{type(err).__name__}: {err}"[:500]
     for name, why in {**report.skipped, **report.failed}.items():
         log.warning("source %s left out: %s", name, why)
+    log.info("rows per source: %s", report.rows)
     if not done:
         raise RuntimeError(f"no source answered: {report}")
     return union_by_name([spark.read.parquet(p) for p in done]), report
