@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stagewise.workspace import shared_path
+from stagewise.workspace import fresh_path, shared_path
 
 # Rows per round trip when a table goes to a database over JDBC.
 JDBC_BATCH_ROWS = 20000
@@ -44,10 +44,12 @@ def write_table(
 ) -> str:
     """Replace (or append to) a table; returns the stored, lower-cased name.
 
-    Without ``jdbc_url`` the table is registered in the session catalog and
-    stored at ``path``, by default a folder named after the table below the
-    shared root (``stagewise.workspace``), so a rerun in a new session
-    replaces the same files. With ``jdbc_url`` rows go to a database in
+    Without ``jdbc_url`` the table is registered in the session catalog as an
+    external table. Replacing writes the new rows to a new folder (``path``,
+    by default a fresh folder below the shared root) and then points the
+    table at it: the version being read is never overwritten, and if the
+    write fails the table still shows the previous rows. Appending adds
+    files to the table's folder. With ``jdbc_url`` rows go to a database in
     batches of ``JDBC_BATCH_ROWS``, with ``column_types`` as the created
     columns' DDL.
     """
@@ -61,8 +63,17 @@ def write_table(
         writer.jdbc(jdbc_url, name, properties=props)
         return name
     name = table_name(target)
-    location = path or shared_path(df.sparkSession, "tables", name)
-    df.write.mode(mode).format(fmt).option("path", location).saveAsTable(name)
+    spark = df.sparkSession
+    if mode == "append":
+        location = path or shared_path(spark, "tables", name)
+        df.write.mode("append").format(fmt).option("path", location).saveAsTable(name)
+        return name
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table; replacing it would delete its data")
+    location = path or fresh_path(spark, "tables", name)
+    df.write.mode("errorifexists").format(fmt).save(location)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=location, source=fmt)
     return name
 
 
