@@ -77,3 +77,16 @@ def test_bulk_loader_workbooks_and_to_text(spark, scratch):
     names = {w[0]: w for w in written}
     assert names["wide"][2] == 2 and names["wide"][1].endswith("wide_2") and "empty" not in names
     assert names["one"][1].endswith("one_2.txt")
+
+
+def test_replacing_a_table_keeps_the_old_files(spark):
+    from stagewise.sinks.tables import write_table
+
+    name = write_table(spark.createDataFrame([(1,)], "x int"), "replace_test")
+    first = spark.table(name).inputFiles()
+    write_table(spark.createDataFrame([(2,)], "x int"), "replace_test")
+    assert [r[0] for r in spark.table(name).collect()] == [2]
+    assert all(os.path.exists(f.replace("file:", "")) for f in first)
+    spark.sql("CREATE TABLE managed_replace_test (x INT) USING parquet")
+    with pytest.raises(ValueError):
+        write_table(spark.createDataFrame([(3,)], "x int"), "managed_replace_test")
