@@ -50,7 +50,7 @@ def _control_rows() -> Rule:
 
 def _nulls(column: str) -> Rule:
     return Rule(f"null_counts:{column}", INFO, lambda ctx: C.null_counts(ctx, (column,)), "count", None, "null_count",
-                definition=f"number of NULL {column}")
+                definition=f"number of NULL {column}", scalar=lambda ctx: F.count_if(F.col(column).isNull()))
 
 
 def _decades(column: str) -> Rule:
@@ -69,9 +69,14 @@ def _rule(name: str, severity: str, kind: str = "rows", group: str | None = None
     return Rule(name, severity, fn, kind, group, count, definition=doc)
 
 
+def _scalar(rule: Rule, scalar) -> Rule:
+    return Rule(rule.name, rule.severity, rule.build, rule.kind, rule.group_col, rule.count_col, rule.definition,
+                scalar=scalar)
+
+
 ITEM_PACK: list[Rule] = [
-    _rule("staged_row_count", INFO, "count", None, "cnt"),
-    _rule("distinct_item_count", INFO, "count", None, "cnt"),
+    _scalar(_rule("staged_row_count", INFO, "count", None, "cnt"), lambda ctx: F.count(F.lit(1))),
+    _scalar(_rule("distinct_item_count", INFO, "count", None, "cnt"), lambda ctx: F.count_distinct(F.col("TC_ID"))),
     _rule("sample_staged_rows", INFO),
     _rule("items_staged_twice", INFO),
     _rule("items_in_warehouse", ISSUE),

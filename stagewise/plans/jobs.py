@@ -414,7 +414,8 @@ def pack_findings_files(spark: SparkSession, data_dir: str, directory: str | Non
 
 def summarize_item_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item pack's counting rules as (rule, group, count); writes nothing."""
-    return summarize_pack(ITEM_PACK, _ctx(spark, data_dir).materialized())
+    ctx = _ctx(spark, data_dir).materialized()
+    return summarize_pack(ITEM_PACK, ctx, scalar_over=lambda c: c.st)
 
 
 def loader_input_files(spark: SparkSession, data_dir: str, directory: str | None = None) -> DataFrame:

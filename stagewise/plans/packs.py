@@ -42,7 +42,9 @@ class Rule:
     ``group_col`` and ``count_col`` name the result columns that a summary
     reports as group and count (no ``group_col``: the group is NULL).
     ``row_test`` is set for rules whose result is one row per staged row
-    passing a test: their row counts can then share one scan.
+    passing a test: their row counts can then share one scan. ``scalar`` is
+    set for counting rules whose result is one aggregate value over the
+    staged rows: a summary computes all of them in one aggregate.
     """
 
     name: str
@@ -53,6 +55,7 @@ class Rule:
     count_col: str | None = None
     definition: str = ""
     row_test: Callable[[object], Column] | None = None
+    scalar: Callable[[object], Column] | None = None
 
 
 @dataclass
@@ -165,16 +168,33 @@ def append_audit_log(run: PackRun, table: str = "pack_run_log") -> str:
     return write_table(run.log, table, mode="append")
 
 
-def summarize_pack(rules: Sequence[Rule], ctx) -> DataFrame:
+def summarize_pack(rules: Sequence[Rule], ctx, scalar_over: Callable[[object], DataFrame] | None = None) -> DataFrame:
     """The counting rules only, as ``(rule, grp, count)``; writes nothing.
 
     One row per result row of each counting rule; ``grp`` is the group value
-    as text (NULL for a single count). The branches are combined lazily into
-    one plan, so the staged table's scan and shuffle are shared between them.
+    as text (NULL for a single count). With ``scalar_over``, the rules that
+    have a ``scalar`` aggregate are computed together in one aggregate over
+    that table (one scan instead of one per rule); the other rules are
+    combined with it lazily into one plan.
     """
     parts = []
+    fused = [r for r in rules if r.kind == "count" and r.scalar is not None] if scalar_over is not None else []
+    if fused:
+        agg = scalar_over(ctx).agg(*[r.scalar(ctx).cast("bigint").alias(f"s{i}") for i, r in enumerate(fused)])
+        parts.append(
+            agg.select(
+                F.inline(
+                    F.array(
+                        *[
+                            F.struct(F.lit(r.name).alias("rule"), F.lit(None).cast("string").alias("grp"), F.col(f"s{i}").alias("count"))
+                            for i, r in enumerate(fused)
+                        ]
+                    )
+                )
+            )
+        )
     for r in rules:
-        if r.kind != "count":
+        if r.kind != "count" or r in fused:
             continue
         df = r.build(ctx)
         grp = F.col(r.group_col).cast("string") if r.group_col else F.lit(None).cast("string")
