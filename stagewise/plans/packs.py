@@ -149,15 +149,23 @@ def run_pack(
 
 
 def _fused_counts(rules: Sequence[Rule], ctx, fuse_over) -> dict[str, int]:
-    """Row counts of all ``row_test`` rules from one aggregate; empty if it fails."""
+    """Row counts of ``row_test`` and ``scalar`` rules from one aggregate; empty if it fails.
+
+    A ``scalar`` rule's result is one aggregate value, so it has exactly one
+    row whenever its aggregate runs.
+    """
     tested = [r for r in rules if r.row_test is not None]
-    if not tested:
+    scalars = [r for r in rules if r.scalar is not None and r.row_test is None]
+    if not tested and not scalars:
         return {}
     try:
         base = fuse_over(ctx)
         aggs = [F.count_if(F.coalesce(r.row_test(ctx), F.lit(False))).alias(f"r{i}") for i, r in enumerate(tested)]
+        aggs += [r.scalar(ctx).alias(f"s{i}") for i, r in enumerate(scalars)]
         row = base.agg(*aggs).first()
-        return {r.name: int(row[f"r{i}"]) for i, r in enumerate(tested)}
+        out = {r.name: int(row[f"r{i}"]) for i, r in enumerate(tested)}
+        out.update({r.name: 1 for r in scalars})
+        return out
     except Exception as e:  # each rule then runs on its own and records its own failure
         log.warning("fused counts failed, running rules one by one: %s", e)
         return {}
