@@ -81,3 +81,18 @@ def test_fused_counts_match_and_fall_back(spark):
     broken = [Rule("bad", "INFO", lambda c: c.df.select("nope"), row_test=lambda c: F.col("nope").isNull())] + rules
     run = run_pack(spark, broken, Ctx(spark, df), "t", fuse_over=lambda c: c.df)
     assert [o.rows for o in run.outcomes] == [None, 1, 1, 3]
+
+
+def test_summary_scalar_fusion_matches_separate_rules(spark):
+    df = spark.createDataFrame([("a", None), ("b", "x"), ("b", None)], "k string, v string")
+    rules = [
+        Rule("rows", "INFO", lambda c: c.df.agg(F.count("*").alias("n")), "count", None, "n",
+             scalar=lambda c: F.count(F.lit(1))),
+        Rule("nulls", "INFO", lambda c: c.df.agg(F.count_if(F.col("v").isNull()).alias("n")), "count", None, "n",
+             scalar=lambda c: F.count_if(F.col("v").isNull())),
+        Rule("per_k", "INFO", lambda c: c.df.groupBy("k").agg(F.count("*").alias("n")), "count", "k", "n"),
+    ]
+    ctx = Ctx(spark, df)
+    fused = sorted(map(tuple, summarize_pack(rules, ctx, scalar_over=lambda c: c.df).collect()), key=str)
+    plain = sorted(map(tuple, summarize_pack(rules, ctx).collect()), key=str)
+    assert fused == plain == sorted([("rows", None, 3), ("nulls", None, 2), ("per_k", "a", 1), ("per_k", "b", 2)], key=str)
