@@ -90,3 +90,12 @@ def test_replacing_a_table_keeps_the_old_files(spark):
     spark.sql("CREATE TABLE managed_replace_test (x INT) USING parquet")
     with pytest.raises(ValueError):
         write_table(spark.createDataFrame([(3,)], "x int"), "managed_replace_test")
+
+
+def test_read_batch_matches_cleaned_ids(spark):
+    from stagewise.sources.tables import read_batch
+
+    rows = [(" l000-00001 ", 1), ("L000-00001", 2), ("L000-00002", 3), (None, 4)]
+    df = spark.createDataFrame(rows, "load_id string, n int")
+    assert sorted(r.n for r in read_batch(df, "l000-00001\t").collect()) == [1, 2]
+    assert [r.n for r in read_batch(df, "L000-00001", exact=True).collect()] == [2]
