@@ -39,7 +39,7 @@ class PairMap:
 
     @classmethod
     def build(cls, a: np.ndarray, b: np.ndarray, values: np.ndarray) -> PairMap:
-        size = 1 << max(4, (4 * len(a)).bit_length())
+        size = 1 << max(4, (2 * len(a)).bit_length())
         out = cls(np.full(size, NONE), np.full(size, NONE))
         key = cls.key(a, b)
         slot, left = out.slots(key), np.arange(len(key))
@@ -233,8 +233,9 @@ class Encoder:
 
 
 def worker_encoder(path: str, make: Callable[[str], Encoder] = lambda p: Encoder(Merges(p))) -> Encoder:
-    """One encoder per worker process and tokenizer file, kept between tasks."""
+    """The encoder of this worker process, kept between tasks that use the same tokenizer."""
     if path not in ENCODERS:
+        ENCODERS.clear()
         ENCODERS[path] = make(path)
     return ENCODERS[path]
 
