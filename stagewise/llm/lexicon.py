@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagewise.llm.bpe import Encoder, Merges, PairMap, worker_encoder
-from stagewise.llm.common import read, text_slices
+from stagewise.llm.common import read, saved, text_slices
 from stagewise.workspace import fresh_path
 
 #: Words that the automaton holds.
@@ -152,9 +152,17 @@ def ship(spark: SparkSession, flat: np.ndarray) -> str:
 
 
 def frequent_words(docs: DataFrame, text: str = "text", words: int = WORDS) -> list[bytes]:
-    """The most frequent words with the space that goes before them."""
-    top = word_counts(docs, text).orderBy(F.desc("n"), "word").limit(words).collect()
-    return [b" " + r.word.encode() for r in top if r.word.isalpha()]
+    """At most ``words`` of the most frequent words, each with the space that goes before it."""
+    counts = saved(word_counts(docs, text).withColumn("level", F.floor(8 * F.log2("n"))), "word_counts")
+    # Whole levels of frequency are taken, so the driver gets the chosen words alone.
+    total, lowest = 0, None
+    for r in sorted(counts.groupBy("level").count().collect(), reverse=True):
+        total += r["count"]
+        if total > words:
+            break
+        lowest = r.level
+    chosen = counts.where(F.col("level") >= F.lit(lowest)).select("word").collect()
+    return [b" " + r.word.encode() for r in chosen if r.word.isalpha()]
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text", words: int = WORDS) -> DataFrame:
