@@ -56,11 +56,11 @@ LETTERS[65:91] = LETTERS[97:123]
 SEPARATOR = np.isin(np.arange(256), [32, *range(9, 14)])
 
 
-def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
-    """Sorted distinct 64-bit hashes of each text's shingles of ``words`` lower-cased words."""
+def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all lower-cased words, and where each text's words begin and end among them."""
     data, offsets = string_bytes(column)
     if not len(data):
-        return [np.zeros(0, np.uint64)] * len(column)
+        return np.zeros(0, np.uint64), np.zeros(len(column) + 1, np.int64)
     inside = ~SEPARATOR[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
@@ -73,7 +73,12 @@ def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
     # Sums of letter times power of position give every word's hash in one pass.
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(LETTERS[data] * inside * powers(BASE, len(data)))])
     word = mixed((sums[end] - sums[begin]) * powers(pow(BASE, -1, 1 << 64), len(data))[begin])
-    bounds = np.searchsorted(begin, offsets)
+    return word, np.searchsorted(begin, offsets)
+
+
+def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
+    """Sorted distinct 64-bit hashes of each text's shingles of ``words`` lower-cased words."""
+    word, bounds = word_hashes(column)
     joined = word[: max(0, len(word) - words + 1)].copy()
     for k in range(1, words):
         joined = mixed(joined * MIX + word[k : k + len(joined)])
