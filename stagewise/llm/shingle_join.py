@@ -146,7 +146,8 @@ def signatures(shingles: np.ndarray, counts: np.ndarray, frequent: float, percen
             i, j = np.triu_indices(len(members), 1)
             i, j = members[i] + rare, members[j] + rare
             pair = mixed(mixed(ordered[i]) + ordered[j] * MIX + np.uint64(b))
-            found.append((pair, i, np.full(len(i), n)))
+            # Sets that also share a rare shingle meet in its bucket, so none counts as shared here.
+            found.append((pair, i, np.full(len(i), n - rare)))
     place = np.arange(single)
     found.append((ordered[:single], place, n - place))
     return [np.concatenate(x) for x in zip(*found, strict=True)]
