@@ -102,7 +102,8 @@ def compare(table: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray, np.n
             ties = np.unique(np.append(tie[place[member[hits]]], tie[place[row]]))
             if len(ties) > 1:
                 tie[np.isin(tie, ties)] = ties[0]
-    return ids, linked, ids[tie]
+    told = (linked > 0) | (tie != np.arange(len(ids)))
+    return ids[told], linked[told], ids[tie[told]]
 
 
 def links(nodes: DataFrame, centres: np.ndarray, least: float, block: int = BLOCK) -> DataFrame:
@@ -120,7 +121,7 @@ def links(nodes: DataFrame, centres: np.ndarray, least: float, block: int = BLOC
         return pa.table(dict(zip(("node", "linked", "tie"), compare(table, least), strict=True)))
 
     found = asking.union(members).groupBy(*keys, "i", "j").applyInArrow(run, "node long, linked long, tie long")
-    return saved(found.where("linked > 0 OR node <> tie"), "ties")
+    return saved(found, "ties")
 
 
 def near_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", label: str = "label", least: float = 0.98) -> DataFrame:
