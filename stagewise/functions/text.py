@@ -36,7 +36,7 @@ MISPLACED = r"(?U)\s:|:\s|\s\z"
 SPECIAL = r"""[/\\$#%~,"`?*()|^!]"""
 CONTROL = r"[\x00-\x1F\x7F-\x9F]"
 NON_ASCII = r"[^\x00-\x7F]|\\"
-NON_WORD = r"[^\p{L}\p{N}_]"
+NON_WORD = r"[^\p{L}\p{Nd}_]"
 TITLE_RUNS = r"\p{L}+|\P{L}+"
 SUFFIX = r":[^\r\n]*"
 

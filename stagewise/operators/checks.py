@@ -10,6 +10,8 @@ large share of rows never lands whole in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -163,7 +165,9 @@ def length_violations(df: DataFrame, checks: Sequence[tuple[str, str, int]], key
         )
         for label, col, limit in checks
     ]
-    return df.select(_rows_of(structs))
+    # Spark moves this filter below the repeat removal, so only violating rows are shuffled.
+    hit = reduce(or_, [F.length(_c(col)) > limit for _, col, limit in checks])
+    return df.where(hit).select(_rows_of(structs))
 
 
 def like_violations(df: DataFrame, column: str, pattern: str, negate: bool = False, alias: str | None = None) -> DataFrame:
@@ -184,7 +188,8 @@ def regex_violations(df: DataFrame, checks: Sequence[tuple[str, str, str]], key:
         )
         for label, col, pattern in checks
     ]
-    return df.select(_rows_of(structs))
+    hit = reduce(or_, [_c(col).rlike(pattern) for _, col, pattern in checks])
+    return df.where(hit).select(_rows_of(structs))
 
 
 def non_ascii(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
@@ -201,7 +206,8 @@ def non_ascii(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
         )
         for col in columns
     ]
-    return df.select(_rows_of(structs))
+    hit = reduce(or_, [_c(col).rlike(NON_ASCII) for col in columns])
+    return df.where(hit).select(_rows_of(structs))
 
 
 def control_chars(df: DataFrame, columns: Sequence[str], repair: str, key: str) -> DataFrame:

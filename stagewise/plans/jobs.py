@@ -316,7 +316,7 @@ def update_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct staged item ids (HyperLogLog, about 1% error)."""
-    return sketches.approx_distinct(_ctx(spark, data_dir).st, "TC_ID", "distinct_items")
+    return sketches.approx_distinct(_ctx(spark, data_dir).sc, "TC_ID", "distinct_items")
 
 
 def approx_top_values(spark: SparkSession, data_dir: str) -> DataFrame:

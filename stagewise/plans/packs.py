@@ -101,7 +101,7 @@ def _run_one(seq: int, rule: Rule, ctx, sink: Sink) -> RuleOutcome:
         return RuleOutcome(seq, rule, int(n), None, df)
     except Exception as e:  # a failed rule is recorded and the pack goes on
         log.warning("rule %s failed: %s", rule.name, e)
-        return RuleOutcome(seq, rule, None, f"{type(e).__name__}: {e}"[:2000], None)
+        return RuleOutcome(seq, rule, None, f"{type(e).__name__}: {e}", None)
 
 
 def run_pack(
@@ -247,7 +247,7 @@ def findings_sink(directory: str, fmt: str = "parquet") -> Sink:
     return sink
 
 
-_TITLE = re.compile(r"^\s*--\s*(.+?)\s*$", re.M)
+_TITLE = re.compile(r"^[ \t]*--[ \t]*(\S.*?)[ \t\r]*$", re.M)
 
 
 def parse_pack_file(text: str) -> list[tuple[str, str]]:

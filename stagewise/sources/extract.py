@@ -116,7 +116,7 @@ def extract_sources(
     for n in names:
         if n not in sources:
             report.skipped[n] = "unknown source"
-    todo = [n for n in names if n in sources]
+    todo = [n for n in dict.fromkeys(names) if n in sources]
 
     def run(name: str) -> tuple[str, str | None, Exception | None]:
         path = f"{staging_dir.rstrip('/')}/{name}"
@@ -140,14 +140,17 @@ def extract_sources(
                 done.append(path)
             elif failover and name in failover and is_failover_error(err):
                 report.failed_over[name] = failover[name]
-                retry.append(failover[name])
+                if failover[name] in sources:
+                    retry.append(failover[name])
+                else:
+                    report.failed[name] = f"unknown fallback {failover[name]}; {type(err).__name__}: {err}"
             else:
-                report.failed[name] = f"{type(err).__name__}: {err}"[:500]
-        for name, path, err in pool.map(run, [r for r in retry if r in sources and r not in report.rows]):
+                report.failed[name] = f"{type(err).__name__}: {err}"
+        for name, path, err in pool.map(run, [r for r in dict.fromkeys(retry) if r not in report.rows]):
             if err is None:
                 done.append(path)
             else:
-                report.failed[name] = f"{type(err).__name__}: {err}"[:500]
+                report.failed[name] = f"{type(err).__name__}: {err}"
     for name, why in {**report.skipped, **report.failed}.items():
         log.warning("source %s left out: %s", name, why)
     log.info("rows per source: %s", report.rows)

@@ -99,3 +99,18 @@ def test_read_batch_matches_cleaned_ids(spark):
     df = spark.createDataFrame(rows, "load_id string, n int")
     assert sorted(r.n for r in read_batch(df, "l000-00001\t").collect()) == [1, 2]
     assert [r.n for r in read_batch(df, "L000-00001", exact=True).collect()] == [2]
+
+
+def test_unknown_fallback_is_reported_and_repeated_names_count_once(spark, scratch):
+    sources = table_slices(spark.createDataFrame([("s1", 1)], "site string, v int"), "site")
+
+    def broken(spark_, q):
+        raise RuntimeError("database is read-only")
+
+    sources["standby"] = Source("standby", broken)
+    out, report = extract_sources(
+        spark, "SELECT * FROM {source}", sources, os.path.join(scratch, "ex3"),
+        wanted=["s1", "s1", "standby"], failover={"standby": "nowhere"},
+    )
+    assert out.count() == 1
+    assert "nowhere" in report.failed["standby"]

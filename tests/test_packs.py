@@ -96,3 +96,8 @@ def test_summary_scalar_fusion_matches_separate_rules(spark):
     fused = sorted(map(tuple, summarize_pack(rules, ctx, scalar_over=lambda c: c.df).collect()), key=str)
     plain = sorted(map(tuple, summarize_pack(rules, ctx).collect()), key=str)
     assert fused == plain == sorted([("rows", None, 3), ("nulls", None, 2), ("per_k", "a", 1), ("per_k", "b", 2)], key=str)
+
+
+def test_bare_comment_line_keeps_the_statement():
+    [(_, sql)] = parse_pack_file("-- Row count\n--\nSELECT count(*) AS n\nFROM t;\n")
+    assert "SELECT count(*) AS n" in sql and "FROM t" in sql
