@@ -252,7 +252,7 @@ def tied_versions(
     k, a, cnt, lst = aliases
     grouped = (
         df.where(_c(version).isNotNull())
-        .groupBy(_c(key).alias(k), _c(at).cast("string").alias(a))
+        .groupBy(_c(key).alias(k), _c(at).alias(a))
         .agg(F.array_sort(F.collect_set(_c(version))).alias("vs"))
         .where(F.size("vs") > 1)
     )

@@ -492,9 +492,7 @@ def export_staged_workbooks(spark: SparkSession, data_dir: str, directory: str |
     """
     directory = directory or fresh_path(spark, "exports", "item_stage")
     export_workbooks(staged_items(spark, data_dir), directory, freeze_cols=1)
-    read = read_workbooks(spark, directory, sheets="all")
-    read.release()
-    return read.frame
+    return read_workbooks(spark, directory, sheets="all").frame
 
 
 # --- streaming ------------------------------------------------------------------

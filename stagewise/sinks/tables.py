@@ -48,7 +48,9 @@ def write_table(
     external table. Replacing writes the new rows to a new folder (``path``,
     by default a fresh folder below the shared root) and then points the
     table at it: the version being read is never overwritten, and if the
-    write fails the table still shows the previous rows. Appending adds
+    write fails the table still shows the previous rows. With unchanged
+    columns that is one catalog step, so readers always find the table; with
+    other columns the entry is dropped and created anew. Appending adds
     files to the table's folder. With ``jdbc_url`` rows go to a database in
     batches of ``JDBC_BATCH_ROWS``, with ``column_types`` as the created
     columns' DDL.
@@ -72,7 +74,12 @@ def write_table(
         raise ValueError(f"{name} is a managed table; replacing it would delete its data")
     location = path or fresh_path(spark, "tables", name)
     df.write.mode("errorifexists").format(fmt).save(location)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        details = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        if spark.table(name).dtypes == df.dtypes and details.get("Provider", "").lower() == fmt.lower():
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            return name
+        spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=location, source=fmt)
     return name
 

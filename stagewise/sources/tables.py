@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stagewise.functions.text import clean_id
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -18,15 +20,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_batch(df: DataFrame, load_id: str, id_column: str = "load_id", exact: bool = False) -> DataFrame:
     """The rows of one load batch of a shared staging table.
 
-    By default the batch test compares the cleaned identifier (stripped,
-    upper-cased) on both sides, so padding or case drift in either does not
-    matter; that predicate runs right after a scan that reads only the needed
-    columns. When the table's batch column is already clean (for example a
-    staging table partitioned by batch), ``exact=True`` compares raw values,
-    which Parquet pushes down and which prunes partitions.
+    Identifiers are compared as cleaned (stripped, upper-cased), so padding or
+    case drift does not matter. A first pass over the identifier column alone
+    finds how this one identifier is spelled; the rows are then read by those
+    raw values, which Parquet pushes down and which prune partitions. When the
+    column is known to be clean, ``exact=True`` skips the first pass.
     """
-    from stagewise.functions.text import clean_id
-
     if exact:
         return df.where(F.col(id_column) == F.lit(load_id))
-    return df.where(clean_id(F.col(id_column)) == clean_id(F.lit(load_id)))
+    same = clean_id(F.col(id_column)) == clean_id(F.lit(load_id))
+    spellings = [r[0] for r in df.where(same).select(id_column).distinct().collect()]
+    return df.where(F.col(id_column).isin(spellings))

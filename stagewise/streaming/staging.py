@@ -9,43 +9,59 @@ restarts. Date columns stay cleaned text: an all-or-nothing typing decision
 over an unbounded stream is never final.
 
 ``profile_stream`` keeps a running profile per load batch. Each micro-batch
-is summarised to ``(load_id, tc_id, staged_at, rows)`` and written into
-partitions ``load_id=../batch=<id>`` (a rerun of the same micro-batch
-overwrites the same partitions), then the profile rows of only the load
-batches it touched are recomputed from their own partitions and replaced.
-Late rows are counted against the batch's earliest row so far, never
-dropped, so the final profile does not depend on arrival order.
+is summarised to ``(load_id, tc_id, staged_at, rows)`` in a folder of its own,
+split into a fixed number of buckets of load ids; a rerun of the same
+micro-batch replaces the same folder. The profiles of the load batches it
+touched are then computed again from their buckets and written beside those of
+earlier micro-batches; the latest one counts. Late rows are counted against
+the batch's earliest row so far, never dropped, so the final profile does not
+depend on arrival order.
+
+A trigger takes files up to a number of bytes, so a large backlog runs in few
+large micro-batches.
 """
 
 from __future__ import annotations
 
+import json
 import logging
+import threading
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 from stagewise.functions.text import clean_id
 from stagewise.operators.cleaning import clean_columns, normalize_headers
 
 log = logging.getLogger(__name__)
 
-SUMMARY_SCHEMA = "tc_id string, staged_at timestamp_ntz, rows bigint, load_id string, batch bigint"
+#: Bytes of files that one trigger takes (at least one file).
+TRIGGER_BYTES = 64 << 30
+
+#: Parts that load ids are hashed into, for any number of load ids.
+BUCKETS = 64
+
+SUMMARY_SCHEMA = "load_id string, tc_id string, staged_at timestamp_ntz, rows bigint, batch bigint, bucket int"
 
 PROFILE_SCHEMA = (
     "load_id string, row_count bigint, distinct_items bigint, first_staged_at timestamp_ntz, "
     "last_staged_at timestamp_ntz, late_rows bigint"
 )
 
+#: Seconds to wait for the last progress report of a finished query.
+REPORT_WAIT = 120
+
 
-def read_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet", max_files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet", trigger_bytes: int = TRIGGER_BYTES) -> DataFrame:
     """Parquet files arriving in ``source_dir`` as a stream (schema taken from the files present)."""
     schema = spark.read.option("pathGlobFilter", glob).parquet(source_dir).schema
     return (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", trigger_bytes)
         .parquet(source_dir)
     )
 
@@ -68,12 +84,41 @@ class StreamRun:
         return out
 
 
-def _finish(q: StreamingQuery) -> StreamRun:
-    q.awaitTermination()
-    run = StreamRun(str(q.id), [p for p in q.recentProgress])
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
-    return run
+class _Progress(StreamingQueryListener):
+    """Every progress report of the session's queries; Spark itself remembers only the latest."""
+
+    def __init__(self) -> None:
+        self.reports: dict[str, list[dict]] = {}
+        self.ended: dict[str, threading.Event] = {}
+
+    def end_of(self, run_id: str) -> threading.Event:
+        return self.ended.setdefault(run_id, threading.Event())
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self.reports.setdefault(str(event.progress.runId), []).append(json.loads(event.progress.json))
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.end_of(str(event.runId)).set()
+
+
+def _run_available(spark: SparkSession, writer: DataStreamWriter) -> StreamRun:
+    """Process everything present, then stop; the report covers every trigger."""
+    progress = _Progress()
+    spark.streams.addListener(progress)
+    try:
+        q = writer.trigger(availableNow=True).start()
+        q.awaitTermination()
+        if not progress.end_of(str(q.runId)).wait(REPORT_WAIT):
+            log.warning("query %s: the last progress reports did not arrive", q.id)
+    finally:
+        spark.streams.removeListener(progress)
+    return StreamRun(str(q.id), progress.reports.get(str(q.runId), []))
 
 
 def stage_stream(
@@ -82,7 +127,7 @@ def stage_stream(
     target_dir: str,
     checkpoint_dir: str,
     glob: str = "*.parquet",
-    max_files_per_trigger: int = 1,
+    trigger_bytes: int = TRIGGER_BYTES,
     available_now: bool = True,
 ) -> StreamRun | StreamingQuery:
     """Stage rows continuously: clean, drop repeats seen at any time, append to ``target_dir``.
@@ -92,12 +137,12 @@ def stage_stream(
     otherwise it returns the running query. Restarting with the same
     ``checkpoint_dir`` resumes without loss or repeats.
     """
-    raw = read_stream(spark, source_dir, glob, max_files_per_trigger)
+    raw = read_stream(spark, source_dir, glob, trigger_bytes)
     staged = clean_columns(normalize_headers(raw)).dropDuplicates()
     writer = staged.writeStream.format("parquet").option("path", target_dir).option("checkpointLocation", checkpoint_dir)
     writer = writer.outputMode("append")
     if available_now:
-        run = _finish(writer.trigger(availableNow=True).start())
+        run = _run_available(spark, writer)
         log.info("stream staging dropped per trigger: %s", run.dropped_per_trigger)
         return run
     return writer.start()
@@ -129,6 +174,27 @@ def _profile_of(summaries: DataFrame) -> DataFrame:
     )
 
 
+def _profile_writer(spark: SparkSession, summary_dir: str, profile_dir: str) -> Callable[[DataFrame, int], None]:
+    """Adds one micro-batch to the summaries and renews the profiles of its load batches."""
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        bucket = F.pmod(F.xxhash64("load_id"), F.lit(BUCKETS)).cast("int")
+        summary = batch.groupBy("load_id", "tc_id", "staged_at").agg(F.count(F.lit(1)).alias("rows"))
+        # Rebalancing puts a bucket into few files, but splits a bucket that holds much of the rows.
+        parts = summary.withColumn("bucket", bucket).hint("rebalance", F.col("bucket"))
+        parts.write.mode("overwrite").partitionBy("bucket").parquet(f"{summary_dir}/batch={batch_id}")
+        # A rerun may find folders of its own first try, never of later micro-batches.
+        summaries = spark.read.schema(SUMMARY_SCHEMA).parquet(summary_dir)
+        new = summaries.where(F.col("batch") == batch_id)
+        buckets = [r.bucket for r in new.select("bucket").distinct().collect()]
+        touched = new.select(F.col("load_id").alias("touched")).distinct()
+        known = summaries.where(F.col("bucket").isin(buckets))
+        again = known.join(touched, known["load_id"].eqNullSafe(touched["touched"]), "left_semi")
+        _profile_of(again).write.mode("overwrite").parquet(f"{profile_dir}/batch={batch_id}")
+
+    return on_batch
+
+
 def profile_stream(
     spark: SparkSession,
     source_dir: str,
@@ -136,53 +202,26 @@ def profile_stream(
     profile_dir: str,
     checkpoint_dir: str,
     glob: str = "*.parquet",
-    max_files_per_trigger: int = 1,
+    trigger_bytes: int = TRIGGER_BYTES,
     available_now: bool = True,
 ) -> StreamRun | StreamingQuery:
-    """Keep the per-batch profile in ``profile_dir`` (partitioned by ``load_id``) as files arrive."""
-    raw = normalize_headers(read_stream(spark, source_dir, glob, max_files_per_trigger))
+    """Keep the profile of each load batch in ``profile_dir`` as files arrive (see ``read_profile``)."""
+    raw = normalize_headers(read_stream(spark, source_dir, glob, trigger_bytes))
     rows = raw.select(
         clean_id(F.col("LOAD_ID")).alias("load_id"),
         clean_id(F.col("TC_ID")).alias("tc_id"),
         F.col("STAGED_AT").alias("staged_at"),
     )
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        summary = (
-            batch.groupBy("load_id", "tc_id", "staged_at")
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .withColumn("batch", F.lit(batch_id).cast("bigint"))
-        )
-        (
-            summary.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_id", "batch")
-            .parquet(summary_dir)
-        )
-        touched = [r[0] for r in spark.read.schema(SUMMARY_SCHEMA).parquet(summary_dir)
-                   .where(F.col("batch") == batch_id).select("load_id").distinct().collect()]
-        if not touched:
-            return
-        keys = [t for t in touched if t is not None]
-        wanted = F.col("load_id").isin(*keys) if keys else F.lit(False)
-        if None in touched:
-            wanted = wanted | F.col("load_id").isNull()
-        all_summaries = spark.read.schema(SUMMARY_SCHEMA).parquet(summary_dir).drop("batch")
-        profile = _profile_of(all_summaries.where(wanted))
-        (
-            profile.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_id")
-            .parquet(profile_dir)
-        )
-
-    writer = rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
+    writer = rows.writeStream.foreachBatch(_profile_writer(spark, summary_dir, profile_dir))
+    writer = writer.option("checkpointLocation", checkpoint_dir)
     if available_now:
-        return _finish(writer.trigger(availableNow=True).start())
+        return _run_available(spark, writer)
     return writer.start()
 
 
 def read_profile(spark: SparkSession, profile_dir: str) -> DataFrame:
-    """The profile table in its column order."""
-    p = spark.read.schema(PROFILE_SCHEMA).parquet(profile_dir)
-    return p.select("load_id", "row_count", "distinct_items", "first_staged_at", "last_staged_at", "late_rows")
+    """The latest profile of each load batch."""
+    p = spark.read.schema(f"{PROFILE_SCHEMA}, batch bigint").parquet(profile_dir)
+    values = [c for c in p.columns if c not in ("load_id", "batch")]
+    latest = p.groupBy("load_id").agg(F.max_by(F.struct(*values), "batch").alias("latest"))
+    return latest.select("load_id", "latest.*")

@@ -34,3 +34,8 @@ def test_distinct_checks_read_only_their_columns(spark, sf001):
 def test_exact_batch_filter_is_pushed_down(spark, sf001):
     df = read_batch(read_table(spark, sf001, "item_staging"), "L000-00001", exact=True)
     assert "EqualTo(load_id,L000-00001)" in _plan(df)
+
+
+def test_batch_by_cleaned_id_is_pushed_down(spark, sf001):
+    df = read_batch(read_table(spark, sf001, "item_staging"), " l000-00001 ")
+    assert "load_id,L000-00001" in _plan(df).replace("[", "").replace("]", "").split("PushedFilters")[1]
