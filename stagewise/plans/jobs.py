@@ -7,6 +7,10 @@ table or files and return what was written, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,7 @@ from stagewise.plans import item_checks as C
 from stagewise.plans.item_checks import ItemContext
 from stagewise.plans.item_pack import CHANGE_RULES, ITEM_PACK
 from stagewise.plans.loads import export_workbooks
-from stagewise.plans.packs import append_audit_log, findings_sink, run_pack, summarize_pack
+from stagewise.plans.packs import append_audit_log, findings_sink, parse_pack_file, run_pack, sql_rules, summarize_pack, utc_now
 from stagewise.plans.staging import (
     clone_bom_batch_table,
     clone_item_batch_table,
@@ -39,8 +43,26 @@ DEFAULT_ITEM_BATCH = "L000-00001"
 DEFAULT_BOM_BATCH = "B000-00000"
 
 
-def _ctx(spark: SparkSession, data_dir: str) -> ItemContext:
-    return ItemContext.load(spark, data_dir)
+def _ctx(spark: SparkSession, data_dir: str, staged: str | None = None) -> ItemContext:
+    """The context of a check: over the table ``staged``, or the freshly cleaned staging table."""
+    return ItemContext(spark, data_dir, staged=spark.table(staged) if staged else None)
+
+
+def check_job(check: Callable[[ItemContext], DataFrame], once: bool = False, dates: bool = False) -> Callable[..., DataFrame]:
+    """A check as a job ``(spark, data_dir, staged=None)``.
+
+    Name a staged or corrected table in ``staged`` to check it as it is; by
+    default the job cleans the item staging table first. ``once`` is for
+    checks that read the staged rows several times: they are computed once,
+    with typed dates if ``dates`` is set.
+    """
+
+    @wraps(check, assigned=("__name__", "__qualname__", "__doc__"))
+    def job(spark: SparkSession, data_dir: str, staged: str | None = None) -> DataFrame:
+        ctx = _ctx(spark, data_dir, staged)
+        return check(ctx.materialized(typed=dates) if once else ctx)
+
+    return job
 
 
 # --- staging --------------------------------------------------------------
@@ -87,197 +109,49 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- checks over S ----------------------------------------------------------
 
 
-def staged_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of staged rows."""
-    return C.staged_row_count(_ctx(spark, data_dir))
-
-
-def distinct_item_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of distinct staged item ids."""
-    return C.distinct_item_count(_ctx(spark, data_dir))
-
-
-def sample_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A small sample of staged rows (all columns)."""
-    return C.sample_staged_rows(_ctx(spark, data_dir))
-
-
-def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """NULL values per staged column, zeros included."""
-    return C.null_counts(_ctx(spark, data_dir))
-
-
-def revision_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged rows per revision value, the NULL group included."""
-    return C.revision_value_counts(_ctx(spark, data_dir))
-
-
-def status_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged rows per item status and per revision status value."""
-    return C.status_value_counts(_ctx(spark, data_dir))
-
-
-def date_decades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged rows per decade of the creation and release dates (unreadable or NULL: 0s)."""
-    return C.date_decades(_ctx(spark, data_dir))
-
-
-def items_staged_twice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows whose item and revision repeat; S is read twice, so it is computed once."""
-    return C.items_staged_twice(_ctx(spark, data_dir).materialized(typed=True))
-
-
-def item_suffix_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged rows per item id suffix (from the first colon), None when there is none."""
-    return C.item_suffix_counts(_ctx(spark, data_dir))
-
-
-def items_double_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct item ids with two or more colons."""
-    return C.items_double_suffix(_ctx(spark, data_dir))
-
-
-def items_missing_p_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct item ids that do not end in a P suffix after a colon."""
-    return C.items_missing_p_suffix(_ctx(spark, data_dir))
-
-
-def items_multi_revision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items with several distinct revisions, with every revision listed in order."""
-    return C.items_multi_revision(_ctx(spark, data_dir))
-
-
-def revisions_same_creation_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items whose different revisions share one creation date."""
-    return C.revisions_same_creation_date(_ctx(spark, data_dir))
-
-
-def null_revision_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged rows without a revision."""
-    return C.null_revision_rows(_ctx(spark, data_dir))
-
-
-def null_name_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged rows without an item name."""
-    return C.null_name_rows(_ctx(spark, data_dir))
-
-
-def items_many_alt_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items (upper-cased id) carrying more than one alternate id."""
-    return C.items_many_alt_ids(_ctx(spark, data_dir))
-
-
-def alt_ids_many_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alternate ids (upper-cased) staged on more than one item."""
-    return C.alt_ids_many_items(_ctx(spark, data_dir))
-
-
-def length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Values longer than the target system allows, per id, name and description limit."""
-    return C.length_violations(_ctx(spark, data_dir))
-
-
-def pattern_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids and descriptions with spaces, misplaced spaces, special characters, colons or pipes."""
-    return C.pattern_violations(_ctx(spark, data_dir))
-
-
-def non_ascii_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names with non-ASCII characters or backslashes, and their escaped ASCII form."""
-    return C.non_ascii_names(_ctx(spark, data_dir))
-
-
-def control_char_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows whose name or description has control characters, with a repaired description."""
-    return C.control_char_rows(_ctx(spark, data_dir))
-
-
-def uom_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allowed (unit code, unit symbol) pairs from the unit value list and the known units."""
-    return C.uom_domain(_ctx(spark, data_dir))
-
-
-def invalid_uom_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units of measure that are not an allowed symbol, with how many items use each."""
-    return C.invalid_uom_symbols(_ctx(spark, data_dir))
-
-
-def invalid_uom_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units of measure that are not an allowed code, with how many items use each."""
-    return C.invalid_uom_codes(_ctx(spark, data_dir))
-
-
-def owning_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged rows per owning group, with the group's site, unit, parent and ERP."""
-    return C.owning_group_counts(_ctx(spark, data_dir))
-
-
-def batch_issue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per load batch, how many staged rows fail each row-level issue check."""
-    return C.batch_issue_counts(_ctx(spark, data_dir))
+staged_row_count = check_job(C.staged_row_count)
+distinct_item_count = check_job(C.distinct_item_count)
+sample_staged_rows = check_job(C.sample_staged_rows)
+null_counts = check_job(C.null_counts)
+revision_value_counts = check_job(C.revision_value_counts)
+status_value_counts = check_job(C.status_value_counts)
+date_decades = check_job(C.date_decades)
+items_staged_twice = check_job(C.items_staged_twice, once=True, dates=True)
+item_suffix_counts = check_job(C.item_suffix_counts)
+items_double_suffix = check_job(C.items_double_suffix)
+items_missing_p_suffix = check_job(C.items_missing_p_suffix)
+items_multi_revision = check_job(C.items_multi_revision)
+revisions_same_creation_date = check_job(C.revisions_same_creation_date)
+null_revision_rows = check_job(C.null_revision_rows)
+null_name_rows = check_job(C.null_name_rows)
+items_many_alt_ids = check_job(C.items_many_alt_ids)
+alt_ids_many_items = check_job(C.alt_ids_many_items)
+length_violations = check_job(C.length_violations)
+pattern_violations = check_job(C.pattern_violations)
+non_ascii_names = check_job(C.non_ascii_names)
+control_char_rows = check_job(C.control_char_rows)
+uom_domain = check_job(C.uom_domain)
+invalid_uom_symbols = check_job(C.invalid_uom_symbols)
+invalid_uom_codes = check_job(C.invalid_uom_codes)
+owning_group_counts = check_job(C.owning_group_counts)
+batch_issue_counts = check_job(C.batch_issue_counts)
 
 
 # --- reconciliation -----------------------------------------------------------
 
 
-def items_in_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged items already in the warehouse master, one row per stored copy."""
-    return C.items_in_warehouse(_ctx(spark, data_dir))
-
-
-def items_at_site_unowned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of staged rows and master copies held and owned at the chosen site."""
-    return C.items_at_site_unowned(_ctx(spark, data_dir))
-
-
-def alt_ids_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged alternate ids already registered, with the item holding each."""
-    return C.alt_ids_in_use(_ctx(spark, data_dir))
-
-
-def alt_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged items whose registered alternate id differs from the staged one."""
-    return C.alt_id_conflicts(_ctx(spark, data_dir))
-
-
-def revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each staged revision of an existing item paired with every stored revision that differs, with a loader line."""
-    return C.revision_changes(_ctx(spark, data_dir))
-
-
-def existing_multi_revision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Existing items whose staged rows joined to stored revisions give more than one row."""
-    return C.existing_multi_revision(_ctx(spark, data_dir))
-
-
-def status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Existing items whose staged status differs from the stored one, with a loader line."""
-    return C.status_changes(_ctx(spark, data_dir))
-
-
-def name_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Existing items whose staged name differs beyond case and punctuation, with a loader line."""
-    return C.name_changes(_ctx(spark, data_dir))
-
-
-def description_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Existing items whose staged description differs beyond case and punctuation, with a loader line."""
-    return C.description_changes(_ctx(spark, data_dir))
-
-
-def type_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Existing items whose engineering type differs from the stored item type."""
-    return C.type_changes(_ctx(spark, data_dir))
-
-
-def uom_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Existing items whose unit of measure differs from the stored unit."""
-    return C.uom_changes(_ctx(spark, data_dir))
-
-
-def change_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loader lines of all four change checks, over S computed once."""
-    return C.change_records(_ctx(spark, data_dir).materialized())
+items_in_warehouse = check_job(C.items_in_warehouse)
+items_at_site_unowned = check_job(C.items_at_site_unowned)
+alt_ids_in_use = check_job(C.alt_ids_in_use)
+alt_id_conflicts = check_job(C.alt_id_conflicts)
+revision_changes = check_job(C.revision_changes)
+existing_multi_revision = check_job(C.existing_multi_revision)
+status_changes = check_job(C.status_changes)
+name_changes = check_job(C.name_changes)
+description_changes = check_job(C.description_changes)
+type_changes = check_job(C.type_changes)
+uom_changes = check_job(C.uom_changes)
+change_records = check_job(C.change_records, once=True)
 
 
 # --- ad hoc querying and editing ---------------------------------------------
@@ -370,8 +244,28 @@ def bom_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- rule pack ------------------------------------------------------------------
 
+#: A small pack in SQL: what a site's data steward looks at before a load.
+SITE_PACK_SQL = """
+-- ISSUE items without a name
+SELECT DISTINCT TC_ID FROM IDENTIFIER(:table) WHERE NAME IS NULL AND TC_ID IS NOT NULL;
+
+-- ISSUE obsolete items that the site still owns
+SELECT DISTINCT s.TC_ID
+FROM IDENTIFIER(:table) s JOIN master_items m ON s.TC_ID = upper(m.tc_id)
+WHERE upper(s.ITEM_STATUS) = 'OBSOLETE' AND m.site = :site AND m.owning_site IS NULL;
+
+-- Items new to the site
+SELECT DISTINCT s.TC_ID
+FROM IDENTIFIER(:table) s LEFT ANTI JOIN (SELECT upper(tc_id) AS tc_id FROM master_items WHERE site = :site) m
+  ON s.TC_ID = m.tc_id
+WHERE s.TC_ID IS NOT NULL;
+
+-- Units in use
+SELECT UOM, count(*) AS cnt FROM IDENTIFIER(:table) GROUP BY UOM;
+"""
+
 
-def pack_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def pack_run_log(spark: SparkSession, data_dir: str, clock: Callable[[], dt.datetime] = utc_now) -> DataFrame:
     """Run the 54-rule item pack over the staged items; append and return the audit rows.
 
     The staged table is written once and read back persisted, so every rule
@@ -382,7 +276,7 @@ def pack_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
         ctx = ItemContext(spark, data_dir, staged=staged)
         run = run_pack(
             spark, ITEM_PACK, ctx, table_name="ITEM_STAGE", mode="REPORT", package="ITEM_LOAD",
-            fuse_over=lambda c: c.st,
+            clock=clock, fuse_over=lambda c: c.st,
         )
         append_audit_log(run)
     finally:
@@ -390,6 +284,27 @@ def pack_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.log
 
 
+def sql_pack_counts(
+    spark: SparkSession, data_dir: str, pack: str = SITE_PACK_SQL, site: str = "ALD", staged: str | None = None
+) -> DataFrame:
+    """Run a pack of named SQL statements over the staged items: ``(rule, severity, rows, error)``.
+
+    ``pack`` is the text of a pack file. Its statements read the staged table as
+    ``IDENTIFIER(:table)`` and the chosen site as ``:site``; the master tables are
+    the views ``master_items``, ``master_revisions`` and ``alt_ids``. ``staged`` names
+    the table to check; by default the item staging table is staged first.
+    """
+    if staged is None:
+        staged = "item_stage_sql"
+        stage_item_table(spark, data_dir, staged)
+    for name in ("master_items", "master_revisions", "alt_ids"):
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    rules = sql_rules(parse_pack_file(pack), {"table": staged, "site": site})
+    run = run_pack(spark, rules, _ctx(spark, data_dir, staged), table_name=staged)
+    found = [(o.rule.name, o.rule.severity, o.rows, o.error) for o in run.outcomes]
+    return spark.createDataFrame(found, "rule string, severity string, rows bigint, error string")
+
+
 def pack_findings_files(spark: SparkSession, data_dir: str, directory: str | None = None) -> DataFrame:
     """Run the item pack in report mode, writing each non-empty rule's findings.
 
