@@ -1,59 +1,59 @@
 """Token counts of documents in flat token files that have no index.
 
 A file holds 16-bit token ids one after another; a separator id ends each document.
-Files are cut into blocks, every block is searched for separators at once, and a
-running maximum over the blocks of a file carries the last separator on to the next
-block, so that documents may span any number of blocks.
+Spark reads the files in splits, so one file may be larger than any task's memory.
+Separators are gathered by block, and a running maximum over the blocks of a file
+carries the last separator on to the next block, so that documents may span any
+number of blocks.
 
 Defined cases: two separators in a row enclose an empty document; tokens after the
-last separator are a document with ``complete`` false; an empty file has no rows.
+last separator are a document with ``complete`` false; an empty file has no rows;
+names that begin with a dot or underscore are no token files; a file with half a
+token at its end, and a pattern that no name fits, are errors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK = 1 << 20
 
 
-def separators(blocks: DataFrame, separator: int) -> DataFrame:
-    """file, start (first token of the block), size and ends (tokens up to and with each separator)."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                ids = np.frombuffer(batch.column(2)[k].as_buffer(), "<u2")
-                ends = np.flatnonzero(ids == separator) + 1 + batch.column(1)[k].as_py()
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(k, 1), batch.column(1).slice(k, 1), pa.array([len(ids)], pa.int64()), pa.array([ends], pa.list_(pa.int64()))],
-                    ["file", "start", "size", "ends"],
-                )
+def separators(spark: SparkSession, files: str, separator: int, block: int) -> DataFrame:
+    """file, start (a block's first token) and ends (tokens up to and with each separator), for blocks with separators."""
+    context = spark.sparkContext
+    # Python's binaryRecords would send every token through Python and lose its place.
+    records = context._jsc.sc().binaryRecords(files, 2, context._jsc.hadoopConfiguration())
+    tokens = DataFrame(spark._jsparkSession.createDataset(records, context._jvm.org.apache.spark.sql.Encoders.BINARY()), spark)
+    # A partition is one split of one file; the low 33 bits of the id count its rows.
+    place = F.input_file_block_start() / 2 + F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    placed = tokens.select(F.input_file_name().alias("file"), place.cast("long").alias("at"), "value")
+    found = placed.where(F.col("value") == F.lit(separator.to_bytes(2, "little")))
+    start = (F.col("at") - F.col("at") % block).alias("start")
+    return found.groupBy("file", start).agg(F.array_sort(F.collect_list(F.col("at") + 1)).alias("ends"))
 
-    return blocks.mapInArrow(run, "file string, start long, size long, ends array<long>")
 
+def count_tokens(spark: SparkSession, folder: str, separator: int = 0, block: int = BLOCK, names: str = "*") -> DataFrame:
+    """One row per document: file, document (from 0), start, n_tokens (without separator), complete.
 
-def count_tokens(spark: SparkSession, folder: str, separator: int = 0, block: int = BLOCK) -> DataFrame:
-    """One row per document: file, document (from 0), start, n_tokens (without separator), complete."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).where("length > 0")
-    starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(2 * block).cast("long"))).alias("at")
-    blocks = files.select(F.col("path").alias("file"), "content", starts)
-    blocks = blocks.select("file", (F.col("at") / 2).cast("long").alias("start"), F.substring("content", F.col("at").cast("int") + 1, F.lit(2 * block)).alias("ids"))
-    found = separators(blocks, separator)
+    ``names`` is a pattern for the names of the token files in ``folder``.
+    """
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", names).load(folder).where("length > 0")
+    # The end of a file comes after all its blocks.
+    sizes = listed.select(F.col("path").alias("file"), (F.col("length") / 2).cast("long").alias("size"))
+    closing = sizes.select("file", F.col("size").alias("start"), F.array().cast("array<long>").alias("ends"), "size")
+    found = separators(spark, f"{folder.rstrip('/')}/{names}", separator, block).withColumn("size", F.lit(None).cast("long")).unionByName(closing)
     before = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    last = F.row_number().over(Window.partitionBy("file").orderBy(F.desc("start"))) == 1
     stitched = found.select(
         "file",
         F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("documents"),
         F.coalesce(F.max(F.array_max("ends")).over(before), F.lit(0)).alias("open"),
-        # The end of the file closes its last document, if tokens are left.
-        F.when(last & (F.coalesce(F.array_max("ends"), F.lit(-1)) < F.col("start") + F.col("size")), F.col("start") + F.col("size")).alias("rest"),
         "ends",
+        "size",
     )
+    # The end of the file closes its last document, if tokens are left.
+    stitched = stitched.withColumn("rest", F.when(F.col("open") < F.col("size"), F.col("size")))
     edges = F.concat(F.array("open"), "ends", F.when(F.col("rest").isNotNull(), F.array("rest")).otherwise(F.array().cast("array<long>")))
     rows = stitched.select("file", "documents", "ends", edges.alias("edges")).select(
         "file", "documents", F.size("ends").alias("closed"), "edges", F.posexplode(F.slice("edges", F.lit(2), F.size("edges"))).alias("k", "end")

@@ -30,3 +30,27 @@ def test_documents_across_blocks(spark, tmp_path):
     for block in (1, 7, 1000):
         rows = count_tokens(spark, str(tmp_path), block=block).collect()
         assert sorted((int(r.file[-1]), *r[1:]) for r in rows) == sorted(want)
+
+
+def test_any_name_and_no_whole_files(spark, tmp_path):
+    ids = np.array([5, 0, 7, 7, 256, 0, 1], "<u2")
+    for name in ("train.bin", "part-0", "_SUCCESS"):
+        (tmp_path / name).write_bytes(ids.tobytes())
+    limit = spark.conf.get("spark.sql.sources.binaryFile.maxLength")
+    # Stands for a file that is too large to be one value.
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "4")
+    try:
+        every = count_tokens(spark, str(tmp_path)).collect()
+        some = count_tokens(spark, str(tmp_path), names="*.bin").collect()
+    finally:
+        spark.conf.set("spark.sql.sources.binaryFile.maxLength", limit)
+    assert sorted((r.file.rsplit("/")[-1], *r[1:]) for r in every) == sorted(plain(ids.tolist(), "part-0") + plain(ids.tolist(), "train.bin"))
+    assert sorted((r.file.rsplit("/")[-1], *r[1:]) for r in some) == plain(ids.tolist(), "train.bin")
+
+
+def test_file_of_many_splits(spark, tmp_path):
+    ids = np.ones(40_000_000, "<u2")
+    ids[999_999::1_000_000] = 0
+    (tmp_path / "a b%20c.bin").write_bytes(ids.tobytes())
+    rows = count_tokens(spark, str(tmp_path)).collect()
+    assert sorted((r.document, r.start, r.n_tokens, r.complete) for r in rows) == [(k, k * 1_000_000, 999_999, True) for k in range(40)]
