@@ -4,7 +4,8 @@ The kernel compares two words by the character triples they share, allowing up
 to ``MAX_SPAN`` characters between first and last, each skipped character costing
 a factor ``DECAY``. A disguised or inflected insult (``st.upid``, ``stuupid``,
 ``stupidest``) so stays close to the plain one. Punctuation inside a word is
-skipped and word ends count as a character.
+skipped and word ends count as a character. White space between one-letter words is
+skipped too, so ``s t u p i d`` is one word.
 
 Training reads a bounded sample of labelled texts on the driver. A label belongs
 to a whole text, while an insult sits in one of its sentences, so training
@@ -20,6 +21,7 @@ clean examples every text scores 0.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -41,6 +43,9 @@ GAPS = [(a, b) for a in range(1, MAX_SPAN) for b in range(1, MAX_SPAN) if a + b
 #: Labelled texts of each class that training reads at most.
 TRAINING_TEXTS = 3000
 
+#: White space between two one-letter words.
+SPACED = re.compile(r"(?<!\S)(\S)\s+(?=\S(?!\S))")
+
 SPACE = 1
 LOWEST = -3.0
 RIDGE = 1e-4
@@ -85,6 +90,14 @@ def words_of(data: np.ndarray, offsets: np.ndarray) -> Words:
     single[1:] = (stream[1:] != SPACE) | (stream[:-1] != SPACE)
     stream, kept = stream[single], kept[single]
     spaces = np.flatnonzero(stream == SPACE)
+    # Letters begin with any byte but a continuation byte of UTF-8.
+    letters = np.diff(np.cumsum((stream & 0xC0) != 0x80)[spaces]) - 1
+    between = spaces[1:-1][(letters[:-1] == 1) & (letters[1:] == 1)]
+    # Words of different texts stay apart.
+    between = between[np.searchsorted(ends, kept[between - 1]) == np.searchsorted(ends, kept[between + 1])]
+    if len(between):
+        stream, kept = np.delete(stream, between), np.delete(kept, between)
+        spaces = np.flatnonzero(stream == SPACE)
     text = np.searchsorted(ends, kept[spaces[:-1] + 1], side="right") - 1
     return Words(stream, spaces[:-1] + 1, np.diff(spaces) - 1, text)
 
@@ -176,7 +189,7 @@ def train(texts: list[str], toxic: list[int], rounds: int = 5, landmarks: int =
     place: dict[str, int] = {}
     bags, keys = [], []
     for text, label in zip(texts, toxic, strict=True):
-        words = np.array([place.setdefault(w, len(place)) for w in text.lower().split()], np.int64)
+        words = np.array([place.setdefault(w, len(place)) for w in SPACED.sub(r"\1", text.lower()).split()], np.int64)
         bags.append(np.unique(words))
         edge = np.concatenate([[-1], words, [-1]])
         # Copies of a text repeat its contexts and so add nothing.

@@ -47,6 +47,13 @@ def test_disguised_insults_and_empty_texts(model):
     assert (got[:3] >= 0.5).all() and (got[3:] < 0.5).all()
 
 
+def test_spaced_insults(model):
+    got = scores(model, ["ba dori g r u m b l e s n o u t ki", "f  i z z. l e\nw o r t", "g r u m b l", "e s n o u t", "b a d o r i"])
+    assert (got[:2] >= 0.5).all() and got[4] < 0.5
+    words = T.words_of(*T.lower_bytes(T.pa.array(["a b", "c", "d e fg é ü", ""])))
+    assert words.text.tolist()[:5] == [0, 1, 2, 2, 2] and words.lengths.tolist()[:5] == [2, 1, 2, 2, 4]
+
+
 def test_frames_with_nulls_and_clashing_names(spark, rows, model):
     docs = spark.createDataFrame([(i, t, "s") for i, t, _ in rows[:40]] + [(None, None, None), (1, "", "x")], "doc_id long, text string, score string")
     assert T.drop_toxic(docs, model).columns == docs.columns
