@@ -2,9 +2,9 @@
 
 Known forms are assignments to a password or token, access keys and long
 hexadecimal runs. For everything else two Markov models of characters compete:
-one learnt from random strings, one from ordinary words and identifiers. A long
-unbroken string counts as a secret when the random model explains it better by
-``MARGIN``. Both models learn from strings that the known forms label in a bounded
+one learnt from random strings, one from ordinary words and identifiers. An unbroken
+string, or what known forms leave of it, counts as a secret when the random model
+explains it better by ``MARGIN``. Both models learn from strings that the known forms label in a bounded
 sample of documents.
 
 Spans count code points, end exclusive. Defined cases: a null text is empty; spans
@@ -31,6 +31,13 @@ HEX = re.compile(r"[0-9a-f]+")
 UNBROKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 WORD = re.compile(r"(?<![^\s])[A-Za-z0-9+/_=-]{6,}")
 
+#: Whether a character, by its code up to 128, may be part of a string that the models score.
+SCORED = np.array([chr(c).isalnum() or chr(c) in "+/_=-" for c in range(128)] + [False])
+#: Characters that such a string has at least.
+LEAST = 6
+#: Characters from which a string without letters is scored; shorter ones are ordinary numbers, which no model can tell from random digits.
+LEAST_DIGITS = 20
+
 KINDS = ["assign", "access", "hex", "random"]
 #: Documents from which the character models learn.
 SAMPLE = 20_000
@@ -104,12 +111,26 @@ def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sample: int
 def spans_of(text: str, ratio: np.ndarray, margin: float = MARGIN) -> list[Span]:
     """Known forms, and unbroken strings beside them that look random."""
     spans = known_spans(text)
-    found = list(spans)
-    for m in UNBROKEN.finditer(text):
-        start, end = m.span()
-        if not any(s < end and start < e for s, _, e in spans) and ratio[character_pairs(m[0])].sum() >= margin:
-            found.append((start, 3, end))
-    return sorted(found)
+    codes = np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4"), 128).astype(np.uint16)
+    inside = np.zeros(len(codes) + 2, bool)
+    inside[1:-1] = SCORED[codes]
+    for start, _, end in spans:
+        inside[start + 1 : end + 1] = False
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    long = ends - starts >= LEAST
+    starts, ends = starts[long], ends[long]
+    if not len(starts):
+        return spans
+    # As in character_pairs, every string begins with a 0.
+    pairs = codes % 128
+    pairs[1:] += pairs[:-1] * 128
+    pairs[starts] %= 128
+    # The last value only closes a string that ends with the text.
+    scores = np.add.reduceat(np.append(ratio[pairs], 0.0), np.stack([starts, ends], 1).ravel())[::2]
+    random = scores >= margin
+    found = zip(starts[random].tolist(), ends[random].tolist(), strict=True)
+    return sorted(spans + [(s, 3, e) for s, e in found if e - s >= LEAST_DIGITS or any(c.isalpha() for c in text[s:e])])
 
 
 def find_secrets(docs: DataFrame, ratio: np.ndarray, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
