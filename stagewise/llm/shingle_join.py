@@ -154,7 +154,7 @@ def signatures(shingles: np.ndarray, counts: np.ndarray, frequent: float, percen
 
 
 def indexed_sets(docs: DataFrame, counts: Broadcast, doc_id: str, text: str, words: int, percent: int) -> DataFrame:
-    """id, n (set size), set (hash of the set, null when empty) and its signatures."""
+    """id, row (hash of the text), n (set size), set (hash of the set, null when empty) and its signatures."""
     kind = docs.schema[doc_id].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,10 +168,12 @@ def indexed_sets(docs: DataFrame, counts: Broadcast, doc_id: str, text: str, wor
             lists = [pa.ListArray.from_arrays(ends, pa.array(flat[0].view(np.int64)))]
             lists += [pa.ListArray.from_arrays(ends, pa.array(flat[k].astype(np.int32))) for k in (1, 2)]
             whole = pa.array([set_hash(s) for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(map(len, sets), pa.int64()), whole, *lists], ["id", "n", "set", "signature", "place", "reach"])
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), part.column(2), pa.array(map(len, sets), pa.int64()), whole, *lists], ["id", "row", "n", "set", "signature", "place", "reach"]
+            )
 
-    narrow = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    return narrow.mapInArrow(run, f"id {kind}, n long, set long, signature array<long>, place array<int>, reach array<int>")
+    narrow = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("row"))
+    return narrow.mapInArrow(run, f"id {kind}, row long, n long, set long, signature array<long>, place array<int>, reach array<int>")
 
 
 def set_hash(shingles: np.ndarray) -> int | None:
@@ -227,27 +229,40 @@ def linked_sets(docs: DataFrame, sets: DataFrame, doc_id: str, text: str, words:
     return components(to_hub.union(rest))
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per input row: id, n_shingles, component_id (smallest id reachable by links)."""
+def grouped_rows(docs: DataFrame, doc_id: str, text: str, words: int, percent: int) -> DataFrame:
+    """One row per input row: id, row (hash of the text), n (set size) and first (smallest id and its row reachable by links)."""
     if not 50 < percent <= 100:
         raise ValueError("percent must lie above 50 and up to 100")
     counts = docs.sparkSession.sparkContext.broadcast(frequencies(docs, text, words))
     sets = saved(indexed_sets(docs, counts, doc_id, text, words, percent), "sets")
     parts = linked_sets(docs, sets, doc_id, text, words, percent)
-    rows = sets.select("id", "n", "set").join(parts.withColumnRenamed("node", "set"), "set", "left")
-    rows = rows.select("id", "n", F.coalesce("component", "set").alias("part"))
-    first = rows.where("part IS NOT NULL").groupBy("part").agg(F.min("id").alias("first"))
-    placed = rows.join(first, "part", "left")
-    return placed.select(
-        F.col("id").alias(doc_id), F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("first", "id")).alias("component_id")
+    rows = sets.select("id", "row", "n", "set").join(parts.withColumnRenamed("node", "set"), "set", "left")
+    rows = rows.select("id", "row", "n", F.coalesce("component", "set").alias("part"))
+    first = rows.where("part IS NOT NULL AND id IS NOT NULL").groupBy("part").agg(F.min(F.struct("id", "row")).alias("first"))
+    return rows.join(first, "part", "left").select("id", "row", "n", "first")
+
+
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    """One row per input row: id, n_shingles, component_id (smallest id reachable by links)."""
+    return grouped_rows(docs, doc_id, text, words, percent).select(
+        F.col("id").alias(doc_id), F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("first.id", "id")).alias("component_id")
     )
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without the rows that link, directly or not, with a row of smaller id."""
-    found = near_duplicates(docs, doc_id, text, words, percent)
-    copies = found.where(F.col("component_id") < F.col(doc_id)).select(F.col(doc_id).alias("__copy")).distinct()
-    return docs.join(copies, F.col(doc_id) == F.col("__copy"), "left_anti")
+    """``docs`` with one row of each group of linked rows: that of the smallest id, and among rows of that id any one text."""
+    rows = grouped_rows(docs, doc_id, text, words, percent).where("id IS NOT NULL AND first IS NOT NULL")
+    rows = saved(rows.groupBy("id", "row").agg(F.first("first").alias("first"), F.count("*").alias("n")).where("n > 1 OR first <> struct(id, row)"), "copies")
+    # An id may stand on several texts, so a row is known by both.
+    marks = rows.select(F.col("id").alias("__id"), F.col("row").alias("__row"), (F.col("first") == F.struct("id", "row")).alias("__tied"))
+    same = (F.col(doc_id) == F.col("__id")) & (F.xxhash64(text) == F.col("__row"))
+    kept = docs.join(marks, same, "left_anti")
+    tied = marks.where("__tied")
+    if tied.isEmpty():
+        return kept
+    # Rows that share id and text are told apart only where there are any.
+    once = docs.join(tied, same).dropDuplicates(["__id", "__row"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return kept.unionByName(once)
 
 
 def near_duplicates_query(spark: SparkSession, folder: str) -> DataFrame:

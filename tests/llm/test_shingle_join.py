@@ -89,3 +89,10 @@ def test_odd_rows(spark):
     assert got == {(5, 56): 2, (2, 57): 2, (None, 56): None, (7, 0): 7, (8, 0): 8, (9, 0): 9, (2, 1): 2}
     assert J.drop_near_duplicates(docs).count() == 6
     assert J.near_duplicates(docs.limit(0)).collect() == []
+
+
+def test_rows_that_share_an_id(spark):
+    text, other = " ".join(map(str, range(60))), " ".join(map(str, range(100, 160)))
+    rows = [(1, text), (5, text + " end"), (5, "a clean text"), (7, other), (7, other + " end"), (8, "stored twice"), (8, "stored twice"), (None, text)]
+    left = J.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text[:7]) for r in left) == [(0, text[:7]), (1, text[:7]), (5, "a clean"), (7, other[:7]), (8, "stored ")]
