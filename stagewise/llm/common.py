@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -52,3 +54,21 @@ def string_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data = column.buffers()[2]
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def run_counts(text: str, runs: re.Pattern[str], size: int = SLICE_BYTES) -> Counter[str]:
+    """How often each match of ``runs`` occurs in ``text``, of which only A-Z is lower-cased.
+
+    ``runs`` must match maximal runs of one class of characters. The text is searched
+    in pieces that end between runs, so a huge text never becomes one huge list.
+    """
+    text = text.encode().lower().decode()  # on bytes, lower() changes A-Z alone
+    found: Counter[str] = Counter()
+    at = 0
+    while at < len(text):
+        end = at + size
+        inside = runs.match(text, end) if end < len(text) else None
+        end = inside.end() if inside else end
+        found.update(runs.findall(text, at, end))
+        at = end
+    return found
