@@ -110,9 +110,14 @@ def ascii_escape(c: str | Column) -> Column:
     return F.when(col_of(c).isNull(), None).otherwise(F.array_join(escaped, ""))
 
 
+def first_match(c: str | Column, pattern: str, missing: str = "None") -> Column:
+    """The first part of a text that matches ``pattern``, or ``missing``."""
+    return F.coalesce(null_if_empty(F.regexp_extract(col_of(c), pattern, 0)), F.lit(missing))
+
+
 def id_suffix(c: str | Column, missing: str = "None") -> Column:
     """Text from the first colon to the end of the line, or ``missing``."""
-    return F.coalesce(null_if_empty(F.regexp_extract(col_of(c), SUFFIX, 0)), F.lit(missing))
+    return first_match(c, SUFFIX, missing)
 
 
 def pipe_join(*fields: str | Column, sep: str = "|") -> Column:

@@ -20,9 +20,10 @@ from stagewise.functions.dates import as_timestamp, decade_label
 from stagewise.functions.text import (
     CONTROL,
     NON_ASCII,
+    SUFFIX,
     ascii_escape,
     col_of,
-    id_suffix,
+    first_match,
     repair_control,
 )
 
@@ -129,9 +130,14 @@ def multi_value_counts(
     return unpivoted.groupBy("column_name", value_alias).agg(F.count(F.lit(1)).alias(count_alias))
 
 
-def pattern_counts(df: DataFrame, column: str, value_alias: str = "suffix", missing: str = "None") -> DataFrame:
-    """Rows per identifier suffix (from the first colon), ``missing`` for none."""
-    return value_counts(df, id_suffix(_c(column), missing), value_alias)
+def pattern_counts(
+    df: DataFrame, column: str, value_alias: str = "suffix", missing: str = "None", pattern: str = SUFFIX
+) -> DataFrame:
+    """Rows per part of ``column`` that ``pattern`` finds first, ``missing`` for none.
+
+    The default pattern is an identifier's suffix, from the first colon on.
+    """
+    return value_counts(df, first_match(_c(column), pattern, missing), value_alias)
 
 
 def decade_histogram(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stagewise.sinks.tables import save_new_version
@@ -24,9 +24,12 @@ def select_rows(df: DataFrame, columns: Sequence[str | Column], where: str | Col
     return src.select(*[_expr(c) if isinstance(c, str) and c != "*" and not c.isidentifier() else c for c in columns])
 
 
-def distinct_counts(df: DataFrame, columns: Sequence[str], count_alias: str = "cnt") -> DataFrame:
-    """Distinct combinations of ``columns`` with how often each occurs."""
-    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(count_alias))
+def distinct_counts(
+    df: DataFrame, columns: Sequence[str], count_alias: str = "cnt", where: str | Column | None = None
+) -> DataFrame:
+    """Distinct combinations of ``columns``, among the rows matching ``where``, with how often each occurs."""
+    src = df.where(_expr(where)) if where is not None else df
+    return src.groupBy(*columns).agg(F.count(F.lit(1)).alias(count_alias))
 
 
 @dataclass
@@ -86,3 +89,12 @@ def describe_table(df: DataFrame) -> DataFrame:
     """One row per column: position from 1, name, simple type name, nullability."""
     rows = [(i, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(df.schema.fields, start=1)]
     return df.sparkSession.createDataFrame(rows, "col_position int, column_name string, data_type string, nullable boolean")
+
+
+def describe_values(spark: SparkSession, table: str) -> DataFrame:
+    """Per column of a catalog table, its type as declared and its values: ``(col_position, column_name, data_type, value_count)``."""
+    declared = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE {table}").collect()}
+    rows = spark.table(table)
+    counts = rows.agg(*[F.count(f"`{c}`").alias(c) for c in rows.columns]).first()
+    found = [(i, c.upper(), declared[c].lower(), counts[c]) for i, c in enumerate(rows.columns, start=1)]
+    return spark.createDataFrame(found, "col_position int, column_name string, data_type string, value_count bigint")

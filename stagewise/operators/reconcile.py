@@ -14,6 +14,7 @@ spreads the blocks over tasks before generating rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -169,12 +170,20 @@ def _pairs(
     return s.join(m, s["tc_id"] == m["__mkey"])
 
 
+def _status_differs(new: str, old: str) -> Column:
+    return ~F.upper(F.trim(_c(new))).eqNullSafe(F.upper(F.col(f"m_{old}")))
+
+
+def _text_differs(new: str, old: str) -> Column:
+    """Both sides have word characters, and these differ; NULL where a side has none."""
+    return normalized_text(_c(new)) != normalized_text(F.col(f"m_{old}"))
+
+
 def status_changes(stage: DataFrame, master: DataFrame, key: str = "TC_ID", new: str = "ITEM_STATUS", old: str = "item_status", master_key: str = "tc_id") -> DataFrame:
     """For status: trimmed, upper-cased staged status against the stored one, NULL-safe."""
     p = _pairs(stage, master, [new], [old], key, master_key)
-    differs = ~F.upper(F.trim(_c(new))).eqNullSafe(F.upper(F.col(f"m_{old}")))
     return expand_counts(
-        p.where(differs).select(
+        p.where(_status_differs(new, old)).select(
             pipe_join("__mtc", _c(new)).alias("inp"),
             "tc_id",
             F.col(f"m_{old}").alias("status_current"),
@@ -217,13 +226,100 @@ def text_changes(
     already expanded. A side that normalises to nothing is not a change.
     """
     p = _pairs(stage, master, [new], [old], key, master_key)
-    a, b = normalized_text(_c(new)), normalized_text(F.col(f"m_{old}"))
-    hit = p.where(a.isNotNull() & b.isNotNull() & (a != b))
+    hit = p.where(_text_differs(new, old))
     return expand_counts(
         hit.select("tc_id", F.col("__mtc").alias("master_tc_id"), F.col(f"m_{old}").alias("current"), _c(new).alias("new"), N)
     )
 
 
+def attribute_change_lines(stage: DataFrame, master: DataFrame, key: str = "TC_ID", master_key: str = "tc_id") -> DataFrame:
+    """Loader lines of all status, name and description changes from one join: ``(kind, tc_id, inp)``."""
+    p = _pairs(stage, master, ["ITEM_STATUS", "NAME", "DESCRIPTION"], ["item_status", "name", "description"], key, master_key)
+    ignore = F.lit("IGNORE")
+    changes = {
+        "status": (_status_differs("ITEM_STATUS", "item_status"), ["__mtc", "ITEM_STATUS"]),
+        "name": (_text_differs("NAME", "name"), ["__mtc", "NAME", ignore]),
+        "description": (_text_differs("DESCRIPTION", "description"), ["__mtc", ignore, "DESCRIPTION"]),
+    }
+    lines = [F.when(differs, F.struct(F.lit(kind).alias("kind"), pipe_join(*fields).alias("inp"))) for kind, (differs, fields) in changes.items()]
+    changed = p.select("tc_id", N, F.explode(F.array_compact(F.array(*lines))).alias("line"))
+    return expand_counts(changed.select("line.kind", "tc_id", "line.inp", N))
+
+
+def subtype_changes(
+    stage: DataFrame,
+    master: DataFrame,
+    relations: DataFrame,
+    subtypes: Sequence[DataFrame],
+    relation: str = "master_form",
+    new: str = "ENGINEERING_TYPE",
+    key: str = "TC_ID",
+    master_key: str = "tc_id",
+) -> DataFrame:
+    """Staged types that differ from the type on the item's form: ``(tc_id, type_current, type_new)``.
+
+    ``relations`` ties items to forms, ``(item_key, form_key, relation)``; only
+    those named ``relation`` count. A form's record is in one of the
+    ``subtypes``, ``(form_key, item_type)``; a form without record has no type.
+    One row per staged row, stored copy and form. The comparison is exact, and
+    NULL differs from any value but NULL. Items without such a form give no row.
+    """
+    s = counted(stage, [_c(key).alias("tc_id"), _c(new).alias("type_new")], not_null=[key])
+    m = _master(master, master_key).select("__mkey", "item_key")
+    forms = relations.where(F.col("relation") == relation).select("item_key", "form_key")
+    types = reduce(DataFrame.unionByName, [t.select("form_key", F.col("item_type").alias("type_current")) for t in subtypes])
+    typed = m.join(forms, "item_key").join(types.distinct(), "form_key", "left")
+    j = s.join(typed, s["tc_id"] == typed["__mkey"])
+    return expand_counts(j.where(~F.col("type_new").eqNullSafe(F.col("type_current"))).select("tc_id", "type_current", "type_new", N))
+
+
+def known_by_other_id(
+    stage: DataFrame, master: DataFrame, texts: dict[str, str], key: str = "TC_ID", master_key: str = "tc_id"
+) -> DataFrame:
+    """Staged rows new by their id whose texts a stored item has: ``(tc_id, known_tc_id, staged_rows)``.
+
+    ``texts`` maps staged to stored columns; all of them must agree apart from
+    case and non-word characters, and a text without word characters agrees with
+    none. Both sides are reduced to distinct ids and texts before they meet, so
+    a staged row counts once however many copies of the item match it.
+    """
+    shared = [f"__t{i}" for i in range(len(texts))]
+    staged = counted(stage, [_c(key).alias("tc_id"), *[normalized_text(_c(c)).alias(t) for t, c in zip(shared, texts, strict=True)]])
+    stored = _master(master, master_key, "known_tc_id")
+    new = staged.dropna(subset=shared).join(stored.select(F.col("known_tc_id").alias("tc_id")).distinct(), "tc_id", "left_anti")
+    known = stored.select("known_tc_id", *[normalized_text(_c(c)).alias(t) for t, c in zip(shared, texts.values(), strict=True)])
+    pairs = new.join(known.dropna().distinct(), shared)
+    return pairs.groupBy("tc_id", "known_tc_id").agg(F.sum(N).alias("staged_rows"))
+
+
+def copy_conflicts(master: DataFrame, compared: dict[str, Column], master_key: str = "tc_id") -> DataFrame:
+    """Items whose copies at different sites disagree: ``(tc_id, column_name, value, copies, owned_copies)``.
+
+    ``compared`` gives, per column, the form in which its values are compared;
+    a NULL there differs from nothing. Each distinct stored value of a
+    disagreeing column is listed with the number of copies that hold it and of
+    those owned where they sit.
+
+    Copies are never paired: if an item's copies have two sites and two values,
+    some two copies differ in both (a third site or value differs from one of
+    any two), so the least and greatest site and value decide.
+    """
+    values = [
+        F.struct(F.lit(c).alias("column_name"), _c(c).alias("value"), form.alias("form")) for c, form in compared.items()
+    ]
+    held = _master(master, master_key, "__id").select(F.col("__id").alias("tc_id"), "site", "owning_site", F.inline(F.array(*values)))
+    held = held.where(F.col("value").isNotNull()).groupBy("tc_id", "column_name", "value", "form").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_if(F.col("owning_site").isNull()).alias("owned_copies"),
+        F.min("site").alias("first_site"),
+        F.max("site").alias("last_site"),
+    )
+    spread = held.where(F.col("form").isNotNull()).groupBy("tc_id", "column_name").agg(
+        ((F.min("first_site") < F.max("last_site")) & (F.min("form") < F.max("form"))).alias("differ")
+    )
+    return held.join(spread.where("differ"), ["tc_id", "column_name"]).select("tc_id", "column_name", "value", "copies", "owned_copies")
+
+
 def change_records(df: DataFrame, fields: Sequence[str | Column], sep: str = "|") -> Column:
     """A loader line from columns and literals; NULL fields are empty."""
     return pipe_join(*fields, sep=sep)

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagewise.functions.text import MISPLACED, SPACE, SPECIAL
+from stagewise.functions.text import CONTROL, MISPLACED, PROFILE_NA_WORDS, SPACE, SPECIAL, normalized_text
 from stagewise.operators import checks as V
 from stagewise.operators import reconcile as M
 from stagewise.plans.staging import stage_frame, staged_items
@@ -43,6 +43,13 @@ PATTERN_CHECKS = (
     ("DESCRIPTION:PIPE", "DESCRIPTION", r"\|"),
 )
 
+# Ids that stand for no item, and the columns of a new item's record.
+PLACEHOLDER_ID = "TBD"
+RECORD_COLUMNS = (
+    "TC_ID", "ALTERNATEID", "REVISION", "REV_CREATION_DATE", "NAME", "NAME2", "DESCRIPTION", "UOM", "ENGINEERING_TYPE",
+    "ITEM_STATUS", "REVISION_STATUS", "REV_RELEASE_DATE", "TRACEABILITY",
+)
+
 NON_ASCII_COLUMNS = ("NAME", "NAME2")
 DATE_DECADE_COLUMNS = ("REV_RELEASE_DATE", "REV_CREATION_DATE")
 STATUS_COLUMNS = ("ITEM_STATUS", "REVISION_STATUS")
@@ -292,30 +299,59 @@ def owning_group_counts(ctx: ItemContext) -> DataFrame:
     return out.select("primary_site", "business_unit", "parent_name", "grp", "erps", "cnt")
 
 
+# Row-level issue checks in order; each tests a staged row joined with the allowed unit symbol ``__sym``.
+ROW_ISSUES = {
+    "null_tc_id": lambda: F.col("TC_ID").isNull(),
+    "null_revision": lambda: F.col("REVISION").isNull(),
+    "null_name": lambda: F.col("NAME").isNull(),
+    "long_tc_id": lambda: F.length("TC_ID") > 32,
+    "long_alternateid": lambda: F.length("ALTERNATEID") > 32,
+    "control_chars": lambda: F.col("DESCRIPTION").rlike(CONTROL) | F.col("NAME").rlike(CONTROL),
+    "invalid_uom": lambda: F.col("__sym").isNull(),
+}
+
+
+def _with_symbols(ctx: ItemContext, s: DataFrame) -> DataFrame:
+    symbols = ctx.uom_domain.select(F.col("symbol").alias("__sym")).distinct()
+    return s.join(symbols, s["UOM"] == symbols["__sym"], "left")
+
+
 def batch_issue_counts(ctx: ItemContext) -> DataFrame:
     """Per load batch, how many staged rows fail each row-level issue check.
 
     One pass over S with conditional counts, aggregated map-side per batch;
     the unit domain (a short reference list) is joined first to flag rows.
     """
-    from stagewise.functions.text import CONTROL
-
-    s = ctx.st
-    symbols = ctx.uom_domain.select(F.col("symbol").alias("__sym")).distinct()
-    flagged = s.join(symbols, s["UOM"] == symbols["__sym"], "left")
-    ctrl = F.col("DESCRIPTION").rlike(CONTROL) | F.col("NAME").rlike(CONTROL)
-    return flagged.groupBy(F.col("LOAD_ID").alias("load_id")).agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_if(F.col("TC_ID").isNull()).alias("null_tc_id"),
-        F.count_if(F.col("REVISION").isNull()).alias("null_revision"),
-        F.count_if(F.col("NAME").isNull()).alias("null_name"),
-        F.count_if(F.length("TC_ID") > 32).alias("long_tc_id"),
-        F.count_if(F.length("ALTERNATEID") > 32).alias("long_alternateid"),
-        F.count_if(F.coalesce(ctrl, F.lit(False))).alias("control_chars"),
-        F.count_if(F.col("__sym").isNull()).alias("invalid_uom"),
+    return _with_symbols(ctx, ctx.st).groupBy(F.col("LOAD_ID").alias("load_id")).agg(
+        F.count(F.lit(1)).alias("row_count"), *[F.count_if(test()).alias(name) for name, test in ROW_ISSUES.items()]
     )
 
 
+def items_with_issues(ctx: ItemContext) -> DataFrame:
+    """Every staged row with ``issues``: the row-level checks it fails, comma-joined, NULL if none."""
+    failed = F.concat_ws(",", *[F.when(test(), F.lit(name)) for name, test in ROW_ISSUES.items()])
+    return _with_symbols(ctx, ctx.s).select(*ctx.s.columns, F.nullif(failed, F.lit("")).alias("issues"))
+
+
+def new_item_records(ctx: ItemContext) -> DataFrame:
+    """Items the warehouse doesn't hold yet: one current record per item and revision.
+
+    Only rows without issues count, and neither the placeholder id nor NA words.
+    The record is the row staged last; ties go to the greatest load, file, sheet
+    and line, then the remaining columns. That order is total, so the result
+    doesn't depend on the order of rows, and the greatest row of each group is
+    found before the shuffle.
+    """
+    ready = items_with_issues(ctx).where(F.col("issues").isNull()).drop("issues")
+    known = ctx.master_items.select(F.upper("tc_id").alias("TC_ID")).distinct()
+    no_item = {PLACEHOLDER_ID, *map(str.upper, PROFILE_NA_WORDS)}
+    new = ready.where(~F.upper("TC_ID").isin(*no_item)).join(known, "TC_ID", "left_anti")
+    order = ["STAGED_AT", "LOAD_ID", "SOURCE_FILE", "SHEET", "SRC_ROW"]
+    order += [c for c in ready.columns if c not in order]
+    last = new.groupBy("TC_ID", F.upper("REVISION").alias("revision_key")).agg(F.max(F.struct(*order)).alias("last"))
+    return last.select(*[F.col(f"last.{c}").alias(c.lower()) for c in RECORD_COLUMNS])
+
+
 # --- reconciliation -------------------------------------------------------
 
 
@@ -391,19 +427,18 @@ def uom_changes(ctx: ItemContext) -> DataFrame:
     )
 
 
-CHANGE_KINDS = (
-    ("revision", "revision_changes"),
-    ("status", "status_changes"),
-    ("name", "name_changes"),
-    ("description", "description_changes"),
-)
+def items_known_by_other_id(ctx: ItemContext) -> DataFrame:
+    """Staged items that look new but have the name and description of a warehouse item with another id."""
+    return M.known_by_other_id(ctx.st, ctx.master_items, {"NAME": "name", "DESCRIPTION": "description"})
+
+
+def site_copy_conflicts(ctx: ItemContext) -> DataFrame:
+    """Warehouse items whose copies at different sites disagree in a column, with each value held."""
+    compared = {c: normalized_text(c) for c in ("name", "description")} | {"item_status": F.upper("item_status")}
+    return M.copy_conflicts(ctx.master_items, compared | {c: F.col(c) for c in ("uom", "item_type")})
 
 
 def change_records(ctx: ItemContext) -> DataFrame:
-    """All loader lines of the four change checks: ``(kind, tc_id, inp)``."""
-    builders = {"revision": revision_changes, "status": status_changes, "name": name_changes, "description": description_changes}
-    parts = [builders[k](ctx).select(F.lit(k).alias("kind"), "tc_id", "inp") for k, _ in CHANGE_KINDS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """All loader lines of revision, status, name and description changes: ``(kind, tc_id, inp)``."""
+    revisions = revision_changes(ctx).select(F.lit("revision").alias("kind"), "tc_id", "inp")
+    return revisions.unionByName(M.attribute_change_lines(ctx.st, ctx.master_items))

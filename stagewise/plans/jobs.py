@@ -8,18 +8,28 @@ table or files and return what was written, read back.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagewise.operators import bom, cleaning, edit, sketches
+from stagewise.operators import bom, cleaning, edit, reconcile, sketches, versions
 from stagewise.plans import item_checks as C
 from stagewise.plans.item_checks import ItemContext
 from stagewise.plans.item_pack import CHANGE_RULES, ITEM_PACK
 from stagewise.plans.loads import export_workbooks
-from stagewise.plans.packs import append_audit_log, findings_sink, parse_pack_file, run_pack, sql_rules, summarize_pack, utc_now
+from stagewise.plans.packs import (
+    append_audit_log,
+    fill_placeholders,
+    findings_sink,
+    parse_pack_file,
+    run_pack,
+    sql_rules,
+    summarize_pack,
+    utc_now,
+)
 from stagewise.plans.staging import (
     clone_bom_batch_table,
     clone_item_batch_table,
@@ -29,14 +39,16 @@ from stagewise.plans.staging import (
     staged_items,
 )
 from stagewise.sinks.files import safe_file_name
-from stagewise.sinks.loader import HEADER, write_loader_input
-from stagewise.sinks.tables import write_table
+from stagewise.sinks.loader import HEADER, write_loader_input, write_loader_inputs
+from stagewise.sinks.tables import write_routed, write_sized_table, write_table
 from stagewise.sinks.workbook import write_workbooks
 from stagewise.sources.extract import extract_sources, table_slices
 from stagewise.sources.files import read_workbooks
 from stagewise.sources.tables import read_table
 from stagewise.streaming.staging import profile_stream, read_profile, stage_stream
-from stagewise.workspace import fresh_path
+from stagewise.workspace import cut_lineage, fresh_path
+
+log = logging.getLogger(__name__)
 
 # Batches that the batch-copy jobs take when none is given.
 DEFAULT_ITEM_BATCH = "L000-00001"
@@ -152,6 +164,74 @@ description_changes = check_job(C.description_changes)
 type_changes = check_job(C.type_changes)
 uom_changes = check_job(C.uom_changes)
 change_records = check_job(C.change_records, once=True)
+items_known_by_other_id = check_job(C.items_known_by_other_id, once=True)
+site_copy_conflicts = check_job(C.site_copy_conflicts)
+
+
+def subtype_changes(
+    spark: SparkSession, data_dir: str, relations: DataFrame, subtypes: Sequence[DataFrame], staged: str | None = None
+) -> DataFrame:
+    """Existing items whose staged engineering type differs from the type on their master form.
+
+    ``relations`` and ``subtypes`` are the link tables of the product-data system, as in
+    ``reconcile.subtype_changes``.
+    """
+    ctx = _ctx(spark, data_dir, staged)
+    return reconcile.subtype_changes(ctx.st, ctx.master_items, relations, subtypes)
+
+
+# --- loading ----------------------------------------------------------------------
+
+
+def write_staged_sized(spark: SparkSession, data_dir: str, target: str = "item_stage_sized") -> DataFrame:
+    """Write the staged items with sized text columns; one row per column of the written table.
+
+    Widths leave room beyond the longest value, so no value is cut. Returns the types that
+    the table declares and the values it holds.
+    """
+    raw = read_table(spark, data_dir, "item_staging")
+    staged = stage_frame(raw)
+    # Removing repeats changes no greatest length, so the widths need no shuffle.
+    cleaned = stage_frame(raw, dedup=False, type_dates=False).frame
+    widths = {r.column_name: r.width for r in cleaning.storage_types(cleaned, staged.report.dates).collect() if r.width}
+    return edit.describe_values(spark, write_sized_table(staged.frame, target, widths))
+
+
+def split_ready_items(
+    spark: SparkSession, data_dir: str, ready: str = "item_load", held: str = "item_quarantine", staged: str | None = None
+) -> DataFrame:
+    """Split the staged items into rows to load and rows held back with the checks they fail.
+
+    One pass writes both tables: ``ready`` has the columns of the staged table, ``held`` also
+    ``issues``. The numbers of rows are logged. Returns all rows, ready ones with NULL issues.
+    """
+    ctx = _ctx(spark, data_dir, staged)
+    columns = ctx.s.columns
+    route = F.when(F.col("issues").isNull(), "ready").otherwise("held")
+    rows = write_routed(C.items_with_issues(ctx), route, {"ready": (ready, columns), "held": (held, [*columns, "issues"])})
+    log.info("%d rows ready in %s, %d held in %s", rows["ready"], ready, rows["held"], held)
+    loadable = spark.table(ready).withColumn("issues", F.lit(None).cast("string"))
+    return loadable.unionByName(spark.table(held))
+
+
+def new_item_records(spark: SparkSession, data_dir: str, directory: str | None = None, staged: str | None = None) -> DataFrame:
+    """Write the bulk load file of staged items the warehouse doesn't hold yet; the records written.
+
+    Workbooks with upper-case headers go to a folder ``new_item_records_<rows>`` below
+    ``directory`` (by default a new folder below the shared root). No records, no folder.
+    """
+    records = cut_lineage(C.new_item_records(_ctx(spark, data_dir, staged)))
+    sheets = records.toDF(*map(str.upper, records.columns))
+    write_loader_inputs({"new_item_records": sheets}, directory or fresh_path(spark, "new_items"), mode="bulk")
+    return records
+
+
+def batch_reload_diff(spark: SparkSession, data_dir: str, table: str = "item_reloads") -> DataFrame:
+    """Rows of each file's newest load batch that its previous batch doesn't have, new or changed."""
+    rows = stage_frame(read_table(spark, data_dir, table), dedup=False, type_dates=False).frame
+    content = rows.columns[rows.columns.index("TC_ID") :]
+    key = [F.col("TC_ID"), F.upper("REVISION").alias("REVISION")]
+    return cleaning.dedup_rows(versions.changed_rows(rows, content, key))
 
 
 # --- ad hoc querying and editing ---------------------------------------------
@@ -242,6 +322,11 @@ def bom_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return bom.levels(bom.bom_edges(staged_bom(spark, data_dir)))
 
 
+def bom_where_used(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every top assembly that contains each staged item, with the path length down to it."""
+    return bom.where_used(bom.bom_edges(staged_bom(spark, data_dir)))
+
+
 # --- rule pack ------------------------------------------------------------------
 
 #: A small pack in SQL: what a site's data steward looks at before a load.
@@ -305,6 +390,54 @@ def sql_pack_counts(
     return spark.createDataFrame(found, "rule string, severity string, rows bigint, error string")
 
 
+def run_sql_pack(
+    spark: SparkSession, data_dir: str, pack_file: str, site: str, directory: str | None = None, staged: str | None = None
+) -> DataFrame:
+    """Run a file of named SQL statements over the staged items: ``(seq, sql_name, result)``.
+
+    In the file, ``{py_table_name}`` stands for the staged table and ``{py_linked_server}`` for
+    the site; the master tables are views. A pack with a missing or repeated title is refused
+    before anything runs. Each statement's rows are written below ``directory`` (by default a new
+    folder below the shared root), and the run is added to the run log. ``result`` is the number of
+    rows, NULL for a statement that failed.
+    """
+    target = staged or "item_stage_sql"
+    text = spark.read.text(pack_file, wholetext=True).first()[0]
+    rules = sql_rules(parse_pack_file(fill_placeholders(text, {"py_table_name": target, "py_linked_server": site})))
+    if staged is None:
+        stage_item_table(spark, data_dir, target)
+    for name in ("master_items", "master_revisions", "alt_ids"):
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    sink = findings_sink(directory or fresh_path(spark, "findings"))
+    run = run_pack(spark, rules, _ctx(spark, data_dir, target), table_name=target, sink=sink)
+    append_audit_log(run)
+    return run.log.select("seq", "sql_name", "result")
+
+
+def recheck_corrected_items(
+    spark: SparkSession, data_dir: str, assignment: dict[str, str] = DEMO_ASSIGNMENT, where: str = DEMO_PREDICATE
+) -> DataFrame:
+    """Correct the staged items and run the whole item pack before and after: ``(sql_name, result_before, result_after)``.
+
+    The corrected table is saved as a new version and checked as saved, so rows that the
+    correction makes equal all count. Both runs are added to the run log.
+    """
+    staged = stage_item_table(spark, data_dir).frame
+    corrected = edit.save_update(edit.update_rows(staged, assignment, where), "item_stage")
+    results = []
+    for name, frame in (("item_stage", staged), (corrected.table, corrected.frame)):
+        frame.persist()
+        try:
+            ctx = ItemContext(spark, data_dir, staged=frame)
+            run = run_pack(spark, ITEM_PACK, ctx, table_name=name, fuse_over=lambda c: c.st)
+            append_audit_log(run)
+        finally:
+            frame.unpersist()
+        results.append([o.rows for o in run.outcomes])
+    rows = list(zip([r.name for r in ITEM_PACK], *results, strict=True))
+    return spark.createDataFrame(rows, "sql_name string, result_before bigint, result_after bigint")
+
+
 def pack_findings_files(spark: SparkSession, data_dir: str, directory: str | None = None) -> DataFrame:
     """Run the item pack in report mode, writing each non-empty rule's findings.
 
@@ -343,7 +476,7 @@ def loader_input_files(spark: SparkSession, data_dir: str, directory: str | None
     directory = directory or fresh_path(spark, "loader_inputs")
     parts = []
     for rule in CHANGE_RULES:
-        records = getattr(C, rule)(ctx).select("inp")
+        records = cut_lineage(getattr(C, rule)(ctx).select("inp"))  # written and returned, computed once
         written = write_loader_input(records, directory, rule)
         if written is None:
             continue

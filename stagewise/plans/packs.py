@@ -247,34 +247,46 @@ def findings_sink(directory: str, fmt: str = "parquet") -> Sink:
     return sink
 
 
-_TITLE = re.compile(r"^[ \t]*--[ \t]*(\S.*?)[ \t\r]*$", re.M)
+# A quoted text, which may hold dashes, or a comment up to the end of its line.
+_COMMENT = re.compile(r"'[^']*'|--[ \t]*(?P<text>[^\r\n]*)")
+_PLACEHOLDER = re.compile(r"\{([A-Za-z_]\w*)\}")
 
 
 def parse_pack_file(text: str) -> list[tuple[str, str]]:
     """Split a pack file into ``(title, sql)`` pairs.
 
     Statements end with ``;`` at the end of a line; a statement's title is its
-    first ``--`` comment line. Repeated titles are rejected.
+    first ``--`` comment that isn't blank. Missing and repeated titles are rejected.
     """
-    pieces = re.split(r";[ \t]*(?:\r?\n|$)", text)
     out: list[tuple[str, str]] = []
-    for p in pieces:
-        body = p.strip()
-        if not body:
+    for piece in re.split(r";[ \t]*(?:\r?\n|$)", text):
+        if not _COMMENT.sub(lambda m: m.group() if m["text"] is None else "", piece).strip():
             continue
-        m = _TITLE.search(body)
-        if not m:
-            raise ValueError(f"statement without a '--' title: {body[:60]!r}")
-        sql = _TITLE.sub("", body).strip()
-        if sql:
-            out.append((m.group(1), sql))
-    titles = [t for t, _ in out]
-    dupes = {t for t in titles if titles.count(t) > 1}
+        titles = [m["text"].strip() for m in _COMMENT.finditer(piece) if m["text"] and m["text"].strip()]
+        if not titles:
+            raise ValueError(f"statement without a '--' title: {piece.strip()[:60]!r}")
+        out.append((titles[0], piece.strip()))
+    names = [t for t, _ in out]
+    dupes = {t for t in names if names.count(t) > 1}
     if dupes:
         raise ValueError(f"repeated rule titles: {sorted(dupes)}")
     return out
 
 
+def fill_placeholders(text: str, names: dict[str, str]) -> str:
+    """Put ``names`` in the place of their ``{placeholders}``.
+
+    They become part of the SQL, so each must be a plain name: letters, digits, ``_`` and ``.``.
+    """
+    bad = [v for v in names.values() if not re.fullmatch(r"[\w.]+", v)]
+    if bad:
+        raise ValueError(f"not a plain name: {bad}")
+    unknown = set(_PLACEHOLDER.findall(text)) - set(names)
+    if unknown:
+        raise ValueError(f"unknown placeholders: {sorted(unknown)}")
+    return _PLACEHOLDER.sub(lambda m: names[m.group(1)], text)
+
+
 def sql_rules(pack: list[tuple[str, str]], params: dict | None = None) -> list[Rule]:
     """Rules from SQL text; the staged table is bound as ``IDENTIFIER(:table)``.
 
