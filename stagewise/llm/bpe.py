@@ -8,9 +8,11 @@ Ids equal those of the library, special tokens inside a text included.
 
 from __future__ import annotations
 
+import heapq
 import json
 import unicodedata
 from collections.abc import Callable, Iterable
+from functools import cached_property
 
 import numpy as np
 import regex
@@ -19,6 +21,8 @@ import regex
 WS = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CONTRACTION = "'s|'t|'re|'ve|'m|'ll|'d"
 NONE = np.int64(-1)
+#: Bytes from which a word is merged on its own, and characters from which a piece isn't remembered.
+LONG = 200
 
 
 class PairMap:
@@ -100,7 +104,48 @@ class Merges:
             self.token_bytes[i] = token.encode()
 
     def encode(self, words: list[bytes]) -> list[bytes]:
-        """Ids (little-endian, 32 bits) of each non-empty word, merging the lowest-ranked pair of every word in each pass."""
+        """Ids (little-endian, 32 bits) of each non-empty word."""
+        out = [self.merge_long(w) if len(w) > LONG else b"" for w in words]
+        short = [k for k, w in enumerate(words) if len(w) <= LONG]
+        for k, ids in zip(short, self.merge_short([words[k] for k in short]), strict=True):
+            out[k] = ids
+        return out
+
+    def merge_long(self, word: bytes) -> bytes:
+        """Ids of one word, its mergeable pairs kept in a queue, so time grows little faster than its length."""
+        data = np.frombuffer(word, np.uint8)
+        ids = self.first[data]
+        ids[-1] = self.last[data[-1]]
+        rank = self.ranks.get(ids[:-1], ids[1:])
+        at = np.flatnonzero(rank >= 0)
+        # Rank and place in one number: the lowest rank comes first, and the leftmost among equals.
+        queue = ((rank[at] << np.int64(32)) | at).tolist()
+        heapq.heapify(queue)
+        size, ids, pairs, made = len(ids), ids.tolist(), self.pair_ranks, self.made
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+        while queue:
+            top = heapq.heappop(queue)
+            k, r = top & 0xFFFFFFFF, top >> 32
+            n = after[k]
+            if n >= size or ids[k] < 0 or pairs.get(ids[k] << 32 | ids[n]) != r:
+                continue  # one of the two has merged since
+            ids[k], ids[n] = int(made[r]), -1
+            after[k] = m = after[n]
+            if m < size:
+                before[m] = k
+                if (new := pairs.get(ids[k] << 32 | ids[m])) is not None:
+                    heapq.heappush(queue, new << 32 | k)
+            if (b := before[k]) >= 0 and (new := pairs.get(ids[b] << 32 | ids[k])) is not None:
+                heapq.heappush(queue, new << 32 | b)
+        return np.array([i for i in ids if i >= 0], "<u4").tobytes()
+
+    @cached_property
+    def pair_ranks(self) -> dict[int, int]:
+        held = self.ranks.keys != NONE
+        return dict(zip(self.ranks.keys[held].tolist(), self.ranks.values[held].tolist(), strict=True))
+
+    def merge_short(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each word, merging the lowest-ranked pair of every word in each pass."""
         if not words:
             return []
         lengths = np.fromiter(map(len, words), np.int64, len(words))
@@ -151,7 +196,7 @@ class Merges:
 class Encoder:
     """Encodes texts from their distinct pieces, whose ids it remembers up to a bound."""
 
-    #: Pieces remembered at once; past it only those of the latest texts stay.
+    #: Pieces remembered at once, all of them short; past it only those of the latest texts stay.
     REMEMBERED = 1_000_000
 
     def __init__(self, merges: Merges, lexicon: Callable[[list[bytes]], list[bytes | None]] | None = None):
@@ -225,8 +270,13 @@ class Encoder:
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
         made = [self.pieces(t) for t in texts]
-        self.learn(set().union(*made))
-        return [b"".join(map(self.known.__getitem__, p)) for p in made]
+        pieces = set().union(*made)
+        self.learn(pieces)
+        out = [b"".join(map(self.known.__getitem__, p)) for p in made]
+        for p in pieces:
+            if len(p[0] if isinstance(p, tuple) else p) > LONG:
+                del self.known[p]
+        return out
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.merges.token_bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))

@@ -10,7 +10,8 @@ bins of every island's best individual migrate, whole, to fewer new islands.
 
 Documents of equal length are interchangeable, so the search works on lengths and
 deals out documents at its end. Defined cases: a null or empty text is its end
-mark alone; rows that repeat an id are packed as separate documents.
+mark alone; rows that repeat an id are packed as separate documents; ids, null
+ones included, come back as they are.
 """
 
 from __future__ import annotations
@@ -151,6 +152,15 @@ def pack_island(rows: pd.DataFrame, size: int = SEQUENCE, generations: int = 12)
     return rows.assign(sequence_id=sequence, offset=offset, settled=full)
 
 
+def packed_table(rows: pa.Table, size: int) -> pa.Table:
+    """One island's rows packed. Only numbers that are never null pass through pandas, so ids stay as they are."""
+    rows = rows.drop_columns("island").sort_by("item")
+    found = pack_island(rows.select(["item", "length", "sequence_id"]).to_pandas(), size)
+    for name in ("sequence_id", "offset", "settled"):
+        rows = rows.set_column(rows.schema.get_field_index(name), name, pa.array(found[name]))
+    return rows
+
+
 def pack(pieces: DataFrame, size: int = SEQUENCE, island: int = ISLAND, epochs: int = 3) -> DataFrame:
     """``pieces`` with the sequence and the offset in it that each piece takes."""
     start = pieces.withColumns({"sequence_id": F.col("item"), "offset": F.lit(0).cast("long"), "settled": F.col("length") == size})
@@ -158,7 +168,7 @@ def pack(pieces: DataFrame, size: int = SEQUENCE, island: int = ISLAND, epochs:
     for epoch in range(epochs):
         islands = max(1, math.ceil(moving.count() / island))
         grouped = moving.withColumn("island", F.pmod(F.xxhash64("sequence_id", F.lit(epoch)), F.lit(islands)))
-        packed = grouped.groupBy("island").applyInPandas(lambda rows: pack_island(rows, size).drop(columns="island"), start.schema)
+        packed = grouped.groupBy("island").applyInArrow(lambda rows: packed_table(rows, size), start.schema)
         packed = saved(packed, "packing")
         last = epoch == epochs - 1 or islands == 1
         done.append(packed if last else packed.where("settled"))

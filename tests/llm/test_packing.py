@@ -45,6 +45,13 @@ def test_several_islands_and_odd_rows(spark):
     assert P.pack(pieces.limit(0), 100).count() == 0
 
 
+def test_large_ids_beside_null_ones(spark):
+    ids = [1152921504606846977, 1152921504606846979, None]
+    docs = spark.createDataFrame([(i, "a b c") for i in ids], "doc_id long, text string")
+    rows = P.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).collect()
+    assert {r.doc_id for r in rows} == set(ids)
+
+
 def test_crossover_keeps_every_length():
     rng = np.random.default_rng(2)
     lengths = rng.integers(1, 60, 500).tolist()
