@@ -14,7 +14,8 @@ of known forms may overlap each other, those that the models add overlap nothing
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,9 @@ LEAST = 6
 #: Characters from which a string without letters is scored; shorter ones are ordinary numbers, which no model can tell from random digits.
 LEAST_DIGITS = 20
 
+#: Which of the first 128 characters are small letters, capitals, digits, and others.
+CLASSES = np.array([[chr(c).islower() for c in range(128)], [chr(c).isupper() for c in range(128)], [chr(c).isdigit() for c in range(128)], [not chr(c).isalnum() for c in range(128)]], float)
+
 KINDS = ["assign", "access", "hex", "random"]
 #: Documents from which the character models learn.
 SAMPLE = 20_000
@@ -63,21 +67,43 @@ def character_pairs(text: str) -> np.ndarray:
     return codes[:-1] * 128 + codes[1:]
 
 
+def as_name(word: str, other: str) -> str:
+    """An identifier made of ordinary words: joined, numbered or capitalised in one of the usual ways."""
+    h = zlib.crc32(word.encode())
+    number = h // 4096 % 10 ** (1 + h // 16 % 4)
+    short, initials = word[: 1 + h // 64 % 4].upper(), other[: 1 + h // 256 % 3].upper()
+    made = [
+        f"{word}-{other}", f"{word}_{number}", f"{word}/{other}", f"{word}{number}", f"{word.upper()}-{number}", f"{word.upper()}_{other.upper()}",
+        f"{word[:1].lower()}{other.capitalize()}{number}", f"{word.capitalize()}{other.capitalize()}", f"{short}{number % 10}/{initials}{number % 7}",
+        f"{short}{number}-{word}", f"{word.capitalize()}/{other.capitalize()}", f"{short}-{initials}{number}", f"/{word}/{other}{number % 10}",
+        f"{short}{number % 10}{initials}", f"{other.capitalize()}{short}", f"{number}-{word}",
+    ]
+    return made[h % 16]
+
+
+def count_pairs(texts: Iterable[str | None]) -> np.ndarray:
+    """How often each pair of characters occurs in ordinary strings (row 0) and random ones (row 1)."""
+    counts = np.zeros((2, 128 * 128), np.int64)
+    for t in texts:
+        spans = known_spans(t or "")
+        for start, kind, end in spans:
+            value = ASSIGN.match(t, start, end)[2] if kind == 0 else t[start:end]
+            if any(c.isdigit() for c in value):
+                np.add.at(counts[1], character_pairs(value), 1)
+        last = "name"
+        for m in WORD.finditer(t or ""):
+            if not any(s < m.end() and m.start() < e for s, _, e in spans) and not m[0].isdigit():
+                np.add.at(counts[0], character_pairs(m[0]), 1)
+                np.add.at(counts[0], character_pairs(as_name(m[0], last)), 1)
+                last = m[0]
+    return counts
+
+
 def labelled_pairs(docs: DataFrame, text: str = "text") -> DataFrame:
     """Counts of character pairs in strings labelled random (1) or ordinary (0): (label, pair, n)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 128 * 128), np.int64)
-        for part in text_slices(batches, "text"):
-            for t in part.column(0).to_pylist():
-                spans = known_spans(t or "")
-                for start, kind, end in spans:
-                    value = ASSIGN.match(t, start, end)[2] if kind == 0 else t[start:end]
-                    if any(c.isdigit() for c in value):
-                        np.add.at(counts[1], character_pairs(value), 1)
-                for m in WORD.finditer(t or ""):
-                    if not any(s < m.end() and m.start() < e for s, _, e in spans) and not m[0].isdigit():
-                        np.add.at(counts[0], character_pairs(m[0]), 1)
+        counts = count_pairs(t for part in text_slices(batches, "text") for t in part.column(0).to_pylist())
         label, pair = np.nonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(label), pa.array(pair), pa.array(counts[label, pair])], ["label", "pair", "n"])
 
@@ -87,14 +113,18 @@ def labelled_pairs(docs: DataFrame, text: str = "text") -> DataFrame:
 def log_ratio(pairs: np.ndarray) -> np.ndarray:
     """Log of how much likelier each character is after the one before it in random strings.
 
-    Rare transitions lean on how often the character occurs at all, and that on all
-    characters being alike.
+    Half of each model's weight lies on pairs of characters, half on pairs of classes (small and
+    capital letters, digits, marks). So words of other languages, whose pairs of letters are new,
+    still look ordinary, while a change of class at every other character doesn't.
     """
     logs = []
-    for counts in pairs.reshape(2, 128, 128).astype(float):
-        single = counts.sum(0) + 0.5
-        single /= single.sum()
-        logs.append(np.log((counts + 20 * single) / (counts.sum(1, keepdims=True) + 20)))
+    ordinary, random = pairs.reshape(2, 128, 128).astype(float)
+    # The labelled secrets are few and mostly hexadecimal; a random string may hold any letter after any other.
+    plain = 1 - CLASSES[3]
+    for counts in (ordinary, random + np.outer(plain, plain)):
+        classes = CLASSES @ counts @ CLASSES.T + 1
+        classes = CLASSES.T @ (classes / classes.sum(1, keepdims=True) / CLASSES.sum(1)) @ CLASSES
+        logs.append(np.log((counts + 20 * classes) / (counts.sum(1, keepdims=True) + 20) + classes))
     return (logs[1] - logs[0]).ravel()
 
 
