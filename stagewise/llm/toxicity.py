@@ -29,7 +29,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +42,8 @@ MAX_SPAN = 4
 GAPS = [(a, b) for a in range(1, MAX_SPAN) for b in range(1, MAX_SPAN) if a + b <= MAX_SPAN]
 #: Labelled texts of each class that training reads at most.
 TRAINING_TEXTS = 3000
+#: Bytes of text that the driver learns from.
+TRAINING_BYTES = 32 << 20
 
 #: White space between two one-letter words.
 SPACED = re.compile(r"(?<!\S)(\S)\s+(?=\S(?!\S))")
@@ -246,16 +248,18 @@ def calibrate(top: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return 6.0, -6.0 * float(best[0] + 0.2 * (best[-1] - best[0]))
 
 
-def training_sample(documents: DataFrame, labels: DataFrame, label: str = "toxic", limit: int = TRAINING_TEXTS) -> DataFrame:
-    """At most ``limit`` labelled texts of each class: (text, label)."""
+def training_sample(documents: DataFrame, labels: DataFrame, label: str = "toxic", limit: int = TRAINING_TEXTS, size: int = TRAINING_BYTES) -> DataFrame:
+    """At most ``limit`` labelled texts of each class and about ``size`` bytes in all: (text, label)."""
     known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     chosen = known.where("label = 1").orderBy(*order).limit(limit).union(known.where("label = 0").orderBy(*order).limit(limit))
-    return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id").select("text", "label")
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    before = F.sum(F.octet_length("text")).over(Window.orderBy(*order, "text").rowsBetween(Window.unboundedPreceding, -1))
+    return texts.withColumn("before", F.coalesce(before, F.lit(0))).where(F.col("before") < size).select("text", "label")
 
 
-def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", limit: int = TRAINING_TEXTS) -> Model | None:
-    rows = sorted(training_sample(documents, labels, label, limit).collect())
+def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", limit: int = TRAINING_TEXTS, size: int = TRAINING_BYTES) -> Model | None:
+    rows = sorted(training_sample(documents, labels, label, limit, size).collect())
     return train([r.text for r in rows], [r.label for r in rows])
 
 
