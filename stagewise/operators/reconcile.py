@@ -246,6 +246,25 @@ def attribute_change_lines(stage: DataFrame, master: DataFrame, key: str = "TC_I
     return expand_counts(changed.select("line.kind", "tc_id", "line.inp", N))
 
 
+def changed_columns(stage: DataFrame, master: DataFrame, key: str = "TC_ID", master_key: str = "tc_id") -> DataFrame:
+    """Per staged key with a stored copy, the columns that differ from any copy: ``(tc_id, changed_columns)``.
+
+    Names, descriptions, statuses, units and types are compared as in the change checks. The
+    differing columns are joined with commas; the text is empty if nothing differs.
+    """
+    staged = ["NAME", "DESCRIPTION", "ITEM_STATUS", "UOM", "ENGINEERING_TYPE"]
+    p = _pairs(stage, master, staged, ["name", "description", "item_status", "uom", "item_type"], key, master_key)
+    tests = {
+        "name": _text_differs("NAME", "name"),
+        "description": _text_differs("DESCRIPTION", "description"),
+        "status": _status_differs("ITEM_STATUS", "item_status"),
+        "uom": F.col("m_uom").isNotNull() & ~F.col("UOM").eqNullSafe(F.col("m_uom")),
+        "type": ~F.col("ENGINEERING_TYPE").eqNullSafe(F.col("m_item_type")),
+    }
+    changed = F.concat_ws(",", *[F.when(F.bool_or(test), F.lit(name)) for name, test in tests.items()])
+    return p.groupBy("tc_id").agg(changed.alias("changed_columns"))
+
+
 def subtype_changes(
     stage: DataFrame,
     master: DataFrame,

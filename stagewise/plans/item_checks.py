@@ -8,10 +8,11 @@ points both build on them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagewise.functions.text import CONTROL, MISPLACED, PROFILE_NA_WORDS, SPACE, SPECIAL, normalized_text
@@ -333,23 +334,82 @@ def items_with_issues(ctx: ItemContext) -> DataFrame:
     return _with_symbols(ctx, ctx.s).select(*ctx.s.columns, F.nullif(failed, F.lit("")).alias("issues"))
 
 
-def new_item_records(ctx: ItemContext) -> DataFrame:
-    """Items the warehouse doesn't hold yet: one current record per item and revision.
+def item_fates(ctx: ItemContext) -> DataFrame:
+    """Every staged row with what a load does with it, ``fate``: the first that fits of ``held`` (it has
+    issues), ``placeholder`` (its id stands for no item), ``existing`` (the warehouse holds the item) and ``new``."""
+    known = ctx.master_items.select(F.upper("tc_id").alias("__known")).distinct()
+    no_item = {PLACEHOLDER_ID, *map(str.upper, PROFILE_NA_WORDS)}
+    fate = (
+        F.when(F.col("issues").isNotNull(), "held")
+        .when(F.upper("TC_ID").isin(*no_item), "placeholder")
+        .when(F.col("__known").isNotNull(), "existing")
+        .otherwise("new")
+    )
+    rows = items_with_issues(ctx)
+    return rows.join(known, rows["TC_ID"] == known["__known"], "left").withColumn("fate", fate).drop("__known")
+
 
-    Only rows without issues count, and neither the placeholder id nor NA words.
-    The record is the row staged last; ties go to the greatest load, file, sheet
-    and line, then the remaining columns. That order is total, so the result
-    doesn't depend on the order of rows, and the greatest row of each group is
-    found before the shuffle.
+def latest_rows(rows: DataFrame, columns: Sequence[str], *group: Column) -> DataFrame:
+    """Of each ``group`` of staged rows the one staged last, with ``columns``.
+
+    Ties go to the greatest load, file, sheet and line, then the remaining columns. That order is
+    total, so the result doesn't depend on the order of rows, and the greatest row of each group
+    is found before the shuffle.
     """
-    ready = items_with_issues(ctx).where(F.col("issues").isNull()).drop("issues")
-    known = ctx.master_items.select(F.upper("tc_id").alias("TC_ID")).distinct()
-    no_item = {PLACEHOLDER_ID, *map(str.upper, PROFILE_NA_WORDS)}
-    new = ready.where(~F.upper("TC_ID").isin(*no_item)).join(known, "TC_ID", "left_anti")
     order = ["STAGED_AT", "LOAD_ID", "SOURCE_FILE", "SHEET", "SRC_ROW"]
-    order += [c for c in ready.columns if c not in order]
-    last = new.groupBy("TC_ID", F.upper("REVISION").alias("revision_key")).agg(F.max(F.struct(*order)).alias("last"))
-    return last.select(*[F.col(f"last.{c}").alias(c.lower()) for c in RECORD_COLUMNS])
+    order += [c for c in columns if c not in order]
+    last = rows.groupBy(*[g.alias(f"g{i}") for i, g in enumerate(group)]).agg(F.max(F.struct(*order)).alias("last"))
+    return last.select(*[F.col(f"last.{c}") for c in columns])
+
+
+def current_new_items(ctx: ItemContext) -> DataFrame:
+    """Staged rows of items the warehouse doesn't hold yet: the current one per item and revision."""
+    new = item_fates(ctx).where("fate = 'new'")
+    return latest_rows(new, ctx.s.columns, F.col("TC_ID"), F.upper("REVISION"))
+
+
+def load_accounts(ctx: ItemContext, raw: DataFrame, current: DataFrame) -> DataFrame:
+    """Per load batch, how many of its ``raw`` rows had which fate; ``current`` are the new items' rows taken.
+
+    Each count is taken on its own and all are summed by batch, so no join loses a batch without id.
+    """
+    names = ("raw", "staged", "held", "placeholder", "existing", "new", "taken")
+
+    def counted(rows: DataFrame, **counts: Column) -> DataFrame:
+        return rows.groupBy("LOAD_ID").agg(*[counts.get(n, F.lit(0)).cast("bigint").alias(n) for n in names])
+
+    every = F.count(F.lit(1))
+    fates = {fate: F.count_if(F.col("fate") == fate) for fate in ("held", "placeholder", "existing", "new")}
+    parts = counted(raw, raw=every).unionByName(counted(item_fates(ctx), staged=every, **fates)).unionByName(counted(current, taken=every))
+    total = parts.groupBy(F.col("LOAD_ID").alias("load_id")).agg(*[F.sum(n).alias(n) for n in names])
+    return total.select(
+        "load_id", F.col("raw").alias("raw_rows"), (F.col("raw") - F.col("staged")).alias("repeated_rows"), F.col("held").alias("held_rows"),
+        F.col("placeholder").alias("placeholder_rows"), F.col("existing").alias("existing_rows"),
+        (F.col("new") - F.col("taken")).alias("older_rows"), F.col("taken").alias("new_rows"),
+    )
+
+
+def verify_item_load(ctx: ItemContext) -> DataFrame:
+    """Whether the chosen site holds each item that was ready to load: ``(tc_id, outcome, missing_revisions, changed_columns)``.
+
+    ``missing``: the site has no copy; ``incomplete``: a staged revision is stored for no copy;
+    ``different``: a value of the item's newest row differs from some copy; else ``loaded``.
+    """
+    ready = item_fates(ctx).where("fate IN ('existing', 'new')")
+    copies = ctx.master_items.where(F.col("site") == ctx.params.site)
+    newest = latest_rows(ready, ctx.s.columns, F.col("TC_ID"))
+    stored = copies.join(ctx.master_revisions, "item_key").select(F.upper("tc_id").alias("tc_id"), F.upper("revision").alias("rev")).distinct()
+    staged = ready.select(F.col("TC_ID").alias("tc_id"), F.upper("REVISION").alias("rev")).distinct()
+    lacking = staged.join(stored, ["tc_id", "rev"], "left_anti").groupBy("tc_id")
+    missing = lacking.agg(F.array_join(F.array_sort(F.collect_list("rev")), ",").alias("missing_revisions"))
+    found = newest.select(F.col("TC_ID").alias("tc_id")).join(missing, "tc_id", "left").join(M.changed_columns(newest, copies), "tc_id", "left")
+    outcome = (
+        F.when(F.col("changed_columns").isNull(), "missing")
+        .when(F.col("missing_revisions").isNotNull(), "incomplete")
+        .when(F.col("changed_columns") != "", "different")
+        .otherwise("loaded")
+    )
+    return found.select("tc_id", outcome.alias("outcome"), "missing_revisions", F.nullif("changed_columns", F.lit("")).alias("changed_columns"))
 
 
 # --- reconciliation -------------------------------------------------------

@@ -147,6 +147,7 @@ invalid_uom_symbols = check_job(C.invalid_uom_symbols)
 invalid_uom_codes = check_job(C.invalid_uom_codes)
 owning_group_counts = check_job(C.owning_group_counts)
 batch_issue_counts = check_job(C.batch_issue_counts)
+verify_item_load = check_job(C.verify_item_load, once=True, dates=True)
 
 
 # --- reconciliation -----------------------------------------------------------
@@ -220,10 +221,33 @@ def new_item_records(spark: SparkSession, data_dir: str, directory: str | None =
     Workbooks with upper-case headers go to a folder ``new_item_records_<rows>`` below
     ``directory`` (by default a new folder below the shared root). No records, no folder.
     """
-    records = cut_lineage(C.new_item_records(_ctx(spark, data_dir, staged)))
-    sheets = records.toDF(*map(str.upper, records.columns))
-    write_loader_inputs({"new_item_records": sheets}, directory or fresh_path(spark, "new_items"), mode="bulk")
-    return records
+    current = cut_lineage(C.current_new_items(_ctx(spark, data_dir, staged)))
+    return _write_new_items(current, directory)
+
+
+def _write_new_items(current: DataFrame, directory: str | None) -> DataFrame:
+    records = current.select(*C.RECORD_COLUMNS)
+    write_loader_inputs({"new_item_records": records}, directory or fresh_path(current.sparkSession, "new_items"), mode="bulk")
+    return records.toDF(*map(str.lower, records.columns))
+
+
+def run_item_load(spark: SparkSession, data_dir: str, directory: str | None = None) -> DataFrame:
+    """A whole item load: stage, quarantine, new item records and change files; accounts per load batch.
+
+    The staged table is ``item_stage``, rows to load and rows held back go to ``item_load`` and
+    ``item_quarantine``, files to ``directory`` (by default a new folder below the shared root).
+    Returns per batch how many of its raw rows were repeats, held, placeholders, existing items,
+    older rows of new items, or taken as new records. These counts add up to ``raw_rows``.
+    """
+    directory = directory or fresh_path(spark, "item_load")
+    stage_item_table(spark, data_dir)
+    split_ready_items(spark, data_dir, staged="item_stage")
+    ctx = _ctx(spark, data_dir, "item_stage")
+    current = cut_lineage(C.current_new_items(ctx))
+    _write_new_items(current, f"{directory}/new_items")
+    loader_input_files(spark, data_dir, f"{directory}/changes", staged="item_stage")
+    raw = stage_frame(read_table(spark, data_dir, "item_staging"), dedup=False, type_dates=False).frame
+    return C.load_accounts(ctx, raw, current)
 
 
 def batch_reload_diff(spark: SparkSession, data_dir: str, table: str = "item_reloads") -> DataFrame:
@@ -466,13 +490,13 @@ def summarize_item_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_pack(ITEM_PACK, ctx, scalar_over=lambda c: c.st)
 
 
-def loader_input_files(spark: SparkSession, data_dir: str, directory: str | None = None) -> DataFrame:
+def loader_input_files(spark: SparkSession, data_dir: str, directory: str | None = None, staged: str | None = None) -> DataFrame:
     """Write the change records as loader input files, one per non-empty change rule.
 
     Files go to ``directory`` (by default a new folder below the shared root).
     Returns one row per line: the header, then each record's line.
     """
-    ctx = _ctx(spark, data_dir).materialized()
+    ctx = _ctx(spark, data_dir, staged) if staged else _ctx(spark, data_dir).materialized()
     directory = directory or fresh_path(spark, "loader_inputs")
     parts = []
     for rule in CHANGE_RULES:
