@@ -7,7 +7,7 @@ a factor ``DECAY``. A disguised or inflected insult (``st.upid``, ``stuupid``,
 skipped and word ends count as a character. White space between one-letter words is
 skipped too, so ``s t u p i d`` is one word.
 
-Training reads a bounded sample of labelled texts on the driver. A label belongs
+Training reads a bounded sample of labelled texts in one task. A label belongs
 to a whole text, while an insult sits in one of its sentences, so training
 alternates: the machine is fitted, then each toxic text names the words that now
 score highest as its insults. The kernel is approximated by its Nyström features
@@ -24,7 +24,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +42,7 @@ MAX_SPAN = 4
 GAPS = [(a, b) for a in range(1, MAX_SPAN) for b in range(1, MAX_SPAN) if a + b <= MAX_SPAN]
 #: Labelled texts of each class that training reads at most.
 TRAINING_TEXTS = 3000
-#: Bytes of text that the driver learns from.
+#: Bytes of text that a model learns from.
 TRAINING_BYTES = 32 << 20
 
 #: White space between two one-letter words.
@@ -259,8 +259,17 @@ def training_sample(documents: DataFrame, labels: DataFrame, label: str = "toxic
 
 
 def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", limit: int = TRAINING_TEXTS, size: int = TRAINING_BYTES) -> Model | None:
-    rows = sorted(training_sample(documents, labels, label, limit, size).collect())
-    return train([r.text for r in rows], [r.label for r in rows])
+    """The model learnt from ``training_sample``, in one task; only the model reaches the driver."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(row for b in batches for row in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True))
+        model = train([text for text, _ in rows], [known for _, known in rows])
+        if model is not None:
+            yield pa.RecordBatch.from_pylist([{**asdict(model), "table": model.table.tobytes()}])
+
+    sample = training_sample(documents, labels, label, limit, size).coalesce(1)
+    learnt = sample.mapInArrow(learn, "table binary, bias double, scale double, shift double").first()
+    return learnt and Model(np.frombuffer(learnt.table, np.float32), learnt.bias, learnt.scale, learnt.shift)
 
 
 def score_texts(docs: DataFrame, model: Model | None, text: str = "text", out: str = "score", keep: list[str] | None = None) -> DataFrame:
@@ -271,7 +280,8 @@ def score_texts(docs: DataFrame, model: Model | None, text: str = "text", out: s
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_slices(batches, text):
+        # Each byte of text takes some sixty bytes of working memory.
+        for piece in text_slices(batches, text, 1 << 20):
             scores = shared.value.score(*lower_bytes(piece.column(piece.schema.get_field_index(text))))
             yield pa.RecordBatch.from_arrays([*piece.select(keep).columns, pa.array(scores, pa.float64())], [*keep, out])
 
