@@ -67,6 +67,12 @@ def character_pairs(text: str) -> np.ndarray:
     return codes[:-1] * 128 + codes[1:]
 
 
+def pair_counts(strings: list[str]) -> np.ndarray:
+    """How often each pair of characters occurs in ASCII ``strings``, each beginning with a 0."""
+    pairs = character_pairs("\0".join(strings))
+    return np.bincount(pairs[pairs % 128 > 0], minlength=128 * 128)
+
+
 def as_name(word: str, other: str) -> str:
     """An identifier made of ordinary words: joined, numbered or capitalised in one of the usual ways."""
     h = zlib.crc32(word.encode())
@@ -85,17 +91,17 @@ def count_pairs(texts: Iterable[str | None]) -> np.ndarray:
     """How often each pair of characters occurs in ordinary strings (row 0) and random ones (row 1)."""
     counts = np.zeros((2, 128 * 128), np.int64)
     for t in texts:
+        ordinary, random, last = [], [], "name"
         spans = known_spans(t or "")
         for start, kind, end in spans:
             value = ASSIGN.match(t, start, end)[2] if kind == 0 else t[start:end]
             if any(c.isdigit() for c in value):
-                np.add.at(counts[1], character_pairs(value), 1)
-        last = "name"
+                random.append(value)
         for m in WORD.finditer(t or ""):
             if not any(s < m.end() and m.start() < e for s, _, e in spans) and not m[0].isdigit():
-                np.add.at(counts[0], character_pairs(m[0]), 1)
-                np.add.at(counts[0], character_pairs(as_name(m[0], last)), 1)
+                ordinary += [m[0], as_name(m[0], last)]
                 last = m[0]
+        counts += [pair_counts(ordinary), pair_counts(random)]
     return counts
 
 
