@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from stagewise.llm.token_counts import count_tokens
 
@@ -54,3 +55,24 @@ def test_file_of_many_splits(spark, tmp_path):
     (tmp_path / "a b%20c.bin").write_bytes(ids.tobytes())
     rows = count_tokens(spark, str(tmp_path)).collect()
     assert sorted((r.document, r.start, r.n_tokens, r.complete) for r in rows) == [(k, k * 1_000_000, 999_999, True) for k in range(40)]
+
+
+def test_files_beyond_two_gigabytes(spark, tmp_path):
+    path = tmp_path / "huge.bin"
+    ends = [5, 600_000_000, 1_200_000_000]
+    with path.open("wb") as f:  # a sparse file: only the written blocks take space
+        f.truncate(2_400_000_002)
+        for end in ends:
+            f.seek(2 * end)
+            f.write(b"\7\0")
+    rows = count_tokens(spark, str(tmp_path), separator=7).collect()
+    assert sorted((r.document, r.start, r.n_tokens, r.complete) for r in rows) == [(0, 0, 5, True), (1, 6, 599_999_994, True), (2, 600_000_001, 599_999_999, True)]
+
+
+def test_no_files_and_half_tokens(spark, tmp_path):
+    (tmp_path / "empty").write_bytes(b"")
+    assert count_tokens(spark, str(tmp_path)).collect() == []
+    (tmp_path / "odd").write_bytes(b"\1\0\0\0\5")
+    for block in (1, 2, 1000):
+        with pytest.raises(Exception, match="half a token"):
+            count_tokens(spark, str(tmp_path), block=block).collect()
