@@ -10,6 +10,10 @@ Each stage works on everything that the one before it kept:
 
 All stages but the last return the columns of ``documents``. Every stage's result
 is written as Parquet before the next one reads it.
+
+Defined cases: null and empty texts are never toxic, and all of them are exact copies of
+each other, so one row of them stays; a missing id orders after all others; columns beside
+id and text may have any name and pass through; an empty table gives no sequences.
 """
 
 from __future__ import annotations
