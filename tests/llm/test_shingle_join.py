@@ -74,6 +74,19 @@ def test_same_as_brute_force(spark, monkeypatch, frequent, words, percent):
     assert sorted(map(tuple, got.collect())) == brute(rows, words, percent)
 
 
+def test_texts_of_one_template(spark):
+    rng = random.Random(4)
+    template = [f"t{k}" for k in range(90)]
+    rows = []
+    for i in range(700):  # enough that the template's shingles are frequent
+        own = [f"w{rng.randrange(10**6)}" for _ in range(rng.choice([4, 9, 12, 15, 30]))]
+        rows.append((i, " ".join(template[: rng.choice([90, 90, 80])] + own)))
+    rows += [(700 + i, f"{text} end") for i, text in rows[:40]]
+    want = brute(rows, 5, 80)
+    assert 1 < len({c for _, _, c in want}) < len(rows)
+    assert sorted(map(tuple, J.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect())) == want
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_whole_table(spark, data_root, folder):
     path = os.path.join(data_root, folder)
