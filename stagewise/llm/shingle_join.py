@@ -207,9 +207,9 @@ def linked_sets(docs: DataFrame, sets: DataFrame, doc_id: str, text: str, words:
     entries = sets.where("set IS NOT NULL AND id IS NOT NULL").select("set", "n", F.inline(F.arrays_zip("signature", "place", "reach")))
     # The smaller set of a similar pair can share enough even with a set of its own size. Texts
     # that have only a template in common can't, so they are never paired with each other.
-    entries = entries.withColumn("able", 100 * F.col("reach").cast("long") >= percent * (2 * F.col("n") - F.col("reach")))
+    able = 100 * F.col("reach").cast("long") >= percent * (2 * F.col("n") - F.col("reach"))
     least_edited = F.col("place").cast("long") * (1 << 32) + F.pmod("set", F.lit(1 << 32))
-    shared = entries.groupBy("signature").agg(F.min("set").alias("low"), F.max("set").alias("high"), F.bool_or("able").alias("any_able"), *(F.min_by(c, least_edited).alias(f"hub_{c}") for c in ("set", "n", "reach")))
+    shared = entries.groupBy("signature").agg(F.min("set").alias("low"), F.max("set").alias("high"), F.bool_or(able).alias("any_able"), *(F.min_by(c, least_edited).alias(f"hub_{c}") for c in ("set", "n", "reach")))
     shared = shared.where("low < high AND any_able").drop("low", "high", "any_able").withColumnRenamed("hub_set", "hub")
     buckets = saved(entries.join(shared, "signature").dropDuplicates(["signature", "set"]), "buckets")
 
@@ -223,11 +223,12 @@ def linked_sets(docs: DataFrame, sets: DataFrame, doc_id: str, text: str, words:
     to_hub = check(buckets.where(F.col("set") != F.col("hub")).where(similar("hub_n", "hub_reach")).select(F.col("set").alias("a"), F.col("hub").alias("b")))
     near = components(to_hub)
     placed = buckets.join(near.toDF("set", "of_set"), "set", "left").join(near.toDF("hub", "of_hub"), "hub", "left")
-    placed = saved(placed.select("signature", "set", "n", "reach", "able", F.coalesce("of_set", "set").alias("part"), F.coalesce("of_hub", "hub").alias("main")), "placed")
+    placed = saved(placed.select("signature", "set", "n", "reach", F.coalesce("of_set", "set").alias("part"), F.coalesce("of_hub", "hub").alias("main")), "placed")
     # Of two sets in different parts, one at least is outside the part of the hub.
     apart = placed.where("part <> main")
-    others = placed.select("signature", F.col("set").alias("other"), F.col("n").alias("other_n"), F.col("reach").alias("other_reach"), F.col("part").alias("other_part"), F.col("able").alias("other_able"))
-    met = apart.where("able").join(others, "signature").unionByName(apart.where("NOT able").join(others.where("other_able"), "signature"))
+    others = [F.col(c).alias(f"other_{c}") for c in ("n", "reach", "part")]
+    others = ["signature", F.col("set").alias("other"), *others]
+    met = apart.where(able).join(placed.select(*others), "signature").unionByName(apart.where(~able).join(placed.where(able).select(*others), "signature"))
     left = met.where(F.col("part") != F.col("other_part")).where(similar("other_n", "other_reach"))
     rest = check(left.select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")))
     return components(to_hub.union(rest))
