@@ -56,7 +56,10 @@ REPORT_WAIT = 120
 
 
 def read_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet", trigger_bytes: int = TRIGGER_BYTES) -> DataFrame:
-    """Parquet files arriving in ``source_dir`` as a stream (schema taken from the files present)."""
+    """Parquet files arriving in ``source_dir`` as a stream (schema taken from the files present).
+
+    ``source_dir`` may be a pattern, and ``glob`` matches the names of the files themselves.
+    """
     schema = spark.read.option("pathGlobFilter", glob).parquet(source_dir).schema
     return (
         spark.readStream.schema(schema)

@@ -7,8 +7,10 @@ import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from compare import assert_same, duckdb_for
+from stagewise.plans import jobs
 from stagewise.plans import reference_sql as R
 from stagewise.streaming.staging import profile_stream, read_profile, stage_stream
 
@@ -73,3 +75,14 @@ def test_report_covers_every_trigger_and_folders_do_not_grow_with_load_ids(spark
     profile_stream(spark, src, f"{base}/s", f"{base}/p", f"{base}/c")
     assert {(r.row_count, r.distinct_items) for r in read_profile(spark, f"{base}/p").collect()} == {(2, 1), (4, 1)}
     assert len(os.listdir(f"{base}/s/batch=0")) <= 2 * 64 + 2
+
+
+@pytest.mark.parametrize("name", ["stream_stage_items"])
+def test_staging_table_of_several_files(spark, scratch, odd, name):
+    data = os.path.join(scratch, name)
+    folder = os.path.join(data, "item_staging.parquet")
+    os.makedirs(folder)
+    _split(os.path.join(odd, "item_staging.parquet"), folder, 3)
+    con = duckdb_for(data)
+    con.execute(f"CREATE OR REPLACE VIEW item_staging AS SELECT * FROM read_parquet('{folder}/*.parquet')")
+    assert_same(getattr(jobs, name)(spark, data), con, getattr(R, f"{name.upper()}_SQL"))
