@@ -77,7 +77,7 @@ def test_report_covers_every_trigger_and_folders_do_not_grow_with_load_ids(spark
     assert len(os.listdir(f"{base}/s/batch=0")) <= 2 * 64 + 2
 
 
-@pytest.mark.parametrize("name", ["stream_stage_items"])
+@pytest.mark.parametrize("name", ["stream_stage_items", "stream_batch_profile"])
 def test_staging_table_of_several_files(spark, scratch, odd, name):
     data = os.path.join(scratch, name)
     folder = os.path.join(data, "item_staging.parquet")
