@@ -116,3 +116,10 @@ def test_sample_distinct_rows_grows_past_repeats(spark):
     got = [r[0] for r in V.sample_distinct_rows(df, 5, first_take=10).collect()]
     assert len(got) == 5 and len(set(got)) == 5
     assert sorted(r[0] for r in V.sample_distinct_rows(df, 100).collect()) == list(range(1, 12))
+
+
+def test_decades_of_text_and_typed_dates(spark):
+    rows = [("1987-05-01", "1990-01-01"), ("1987-05-01", None), ("05/02/1989", "2001-01-01"), ("soon", None), (None, "1999-12-31")]
+    df = spark.createDataFrame(rows, "A string, B string").selectExpr("A", "CAST(B AS timestamp_ntz) AS B")
+    got = {(r["column_name"], r["decade"]): r["count"] for r in V.decade_histogram(df, ["A", "B"]).collect()}
+    assert got == {("A", "1980s"): 3, ("A", "0s"): 2, ("B", "1990s"): 2, ("B", "2000s"): 1, ("B", "0s"): 2}
