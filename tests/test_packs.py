@@ -8,11 +8,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stagewise.plans.packs import Rule, parse_pack_file, run_pack, sql_rules, summarize_pack
+from stagewise.plans.packs import Rule, findings_sink, parse_pack_file, run_pack, sql_rules, summarize_pack
 from stagewise.sinks.loader import write_loader_input
+from stagewise.sinks.tables import write_table
 
 
 class Ctx:
@@ -101,3 +103,13 @@ def test_summary_scalar_fusion_matches_separate_rules(spark):
 def test_bare_comment_line_keeps_the_statement():
     [(_, sql)] = parse_pack_file("-- Row count\n--\nSELECT count(*) AS n\nFROM t;\n")
     assert "SELECT count(*) AS n" in sql and "FROM t" in sql
+
+
+def test_tables_and_findings_are_written_compactly(spark, tmp_path):
+    rows = spark.range(5).toDF("n").coalesce(1)
+    write_table(rows, "compact_rows", path=str(tmp_path / "table"))
+    findings_sink(str(tmp_path))(Rule("numbers", "INFO", lambda ctx: rows), rows)
+    for folder in ("table", "numbers - Rows 5"):
+        (file,) = (tmp_path / folder).glob("*.parquet")
+        assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
+    assert spark.table("compact_rows").count() == 5
