@@ -1,11 +1,13 @@
 """Main text of web pages.
 
-Markup says most: text inside ``article`` or ``main`` is kept, except for menus,
-headers, footers, sidebars, notices, adverts, forms, comments and the like. Pages
-without such an element leave it open which of their remaining text matters. There
-the pages of a host are compared: blocks that mostly consist of runs of words which
-another page of the host has too are taken for boilerplate, and so are short blocks, such
-as menus, that another page has word for word. What only one page says is kept.
+Markup settles part of a page: text inside ``article`` or ``main`` is kept, except for
+menus, headers, footers, sidebars, notices, adverts, forms, comments and the like. It leaves
+open whether other text matters: the heading before an article that has none, or, on
+pages without such an element, all that remains. For that all pages of a host are compared:
+blocks that mostly consist of runs of words which another page has too, or which any page
+marks as a notice, advert, form or footer, are taken for boilerplate, and so are short blocks, such
+as menus, that another page has word for word. What only one page says is kept. Articles may
+repeat each other and are never cut for it.
 
 Repeated runs come from suffix arrays over the joined words of a host's pages. A task sorts
 a slice of them; what the slices found is then compared by hash, so a host of any size is
@@ -47,6 +49,7 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn",
 BLOCKS = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul"}
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}, **dict.fromkeys(BLOCKS, {"p"})}
 HOLDS = {"ul", "ol", "dl", "menu", "table", "article", "main", "section"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Names that mark an element as something beside the article. One like has-sidebar or
 #: no-comments tells what else the page has, not what the element is.
 NAMES = re.compile(
@@ -54,6 +57,10 @@ NAMES = re.compile(
     r"|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget|complementary|contentinfo|search|alert|reply|replies|discussion)"
     r"(?:[_-](?:area|bar|block|bottom|box|buttons?|container|content|form|icons?|inner|items?|left|links?|list|main|right|section|slot|top|unit|wrap\w*|\d+))*(?:$|\s)", re.IGNORECASE)
 
+#: Elements and names of text that belongs to the site. Menus, sidebars and comments may announce or quote a page instead.
+NOTICES = {"footer", "form", "dialog"}
+NOTICE_NAMES = re.compile(r"(?<![^\s_-])(?:ads?|advert\w*|banner|cookies?|consent|disclaimer|footer|newsletter|notices?|popup|sponsor\w*|subscribe|contentinfo|alert)(?![^\s_-])", re.IGNORECASE)
+
 #: Words that a repeated run has at least.
 RUN = 8
 
@@ -77,17 +84,25 @@ def beside(tag: str, has: dict[str, str], frame: bool) -> bool:
     return any(NAMES.search(has[name]) for name in (("role",) if frame else ("role", "class", "id")) if name in has)
 
 
-def split_page(page: str) -> tuple[str | None, str]:
-    """Text inside article elements (None without any), and the lines of other text that may matter."""
-    inside, outside, found = [], [[]], False
-    open_tags: list[tuple[str, bool, bool]] = []
-    skip = within = 0
+def split_page(page: str, notices: list[str] | None = None) -> tuple[str | None, str]:
+    """Text inside article elements (None without any), and the lines of other text that may matter.
+
+    Beside an article without a heading of its own, the latter are the last main heading before it and
+    what stands between them. ``notices`` receives the lines of notices, adverts, forms and footers,
+    without their links, which may hold other pages' headings.
+    """
+    inside, outside, site, found = [], [[]], [[]], False
+    open_tags: list[tuple[str, bool, bool, bool]] = []
+    skip = within = told = 0
+    heading, opening, link = None, [], False
     at = 0
     while m := PIECE.match(page, at):
         at = m.end()
         if (text := m["text"]) is not None:
             if not skip:
                 (inside if within else outside[-1]).append(html.unescape(text))
+            elif told == skip and not link:
+                site[-1].append(html.unescape(text))
             continue
         tag = (m["tag"] or "").lower()
         if not tag or not m["end"]:
@@ -95,11 +110,14 @@ def split_page(page: str) -> tuple[str | None, str]:
         if tag not in INLINE:
             inside.append(" ")
             outside.append([])
+            site.append([])
+        if tag == "a":
+            link = not m["close"]
         if m["close"]:
-            if any(t == tag for t, _, _ in open_tags):
+            if any(t == tag for t, *_ in open_tags):
                 while True:
-                    name, hidden, content = open_tags.pop()
-                    skip, within = skip - hidden, within - content
+                    name, hidden, notice, content = open_tags.pop()
+                    skip, told, within = skip - hidden, told - notice, within - content
                     if name == tag:
                         break
         elif tag in RAW:
@@ -108,22 +126,31 @@ def split_page(page: str) -> tuple[str | None, str]:
         elif tag not in VOID and not m["more"].endswith("/"):
             for k in reversed(range(len(open_tags))) if tag in ENDS else ():
                 if open_tags[k][0] in ENDS[tag]:
-                    skip -= sum(hidden for _, hidden, _ in open_tags[k:])
-                    within -= sum(content for _, _, content in open_tags[k:])
+                    skip -= sum(hidden for _, hidden, _, _ in open_tags[k:])
+                    told -= sum(notice for _, _, notice, _ in open_tags[k:])
+                    within -= sum(content for _, _, _, content in open_tags[k:])
                     del open_tags[k:]
                     break
                 if open_tags[k][0] in HOLDS:
                     break
             has = attributes(m["more"])
             content = tag in CONTENT or has.get("role", "").lower() == "main"
-            frame = tag in FRAME or content and (tag != "article" or all(t != "article" for t, _, _ in open_tags))
+            frame = tag in FRAME or content and (tag != "article" or all(t != "article" for t, *_ in open_tags))
             hidden = beside(tag, has, frame)
-            found |= content and not skip and not hidden
+            notice = hidden and (tag in NOTICES or any(NOTICE_NAMES.search(has.get(name, "")) for name in ("role", "class", "id")))
+            if tag == "h1" and not skip and not within and not hidden:
+                heading = len(outside) - 1
+            if opening and within and not skip and (tag == "h1" or tag in HEADINGS and not any(map(str.strip, inside))):
+                opening = []  # the article has a heading of its own
+            if content and not skip and not hidden and not found:
+                found, opening = True, [] if heading is None else outside[heading:]
             # Only elements that decide something need their end.
             if hidden or content or tag in HOLDS or tag in ("div", "p", "li"):
-                open_tags.append((tag, hidden, content))
-                skip, within = skip + hidden, within + content
-    lines = [" ".join("".join(block).split()) for block in outside]
+                open_tags.append((tag, hidden, notice, content))
+                skip, told, within = skip + hidden, told + notice, within + content
+    if notices is not None:
+        notices.extend(filter(None, (" ".join("".join(block).split()) for block in site)))
+    lines = [" ".join("".join(block).split()) for block in (opening if found else outside)]
     return " ".join("".join(inside).split()) if found else None, "\n".join(filter(None, lines))
 
 
@@ -211,26 +238,29 @@ def page_texts(pages: DataFrame, page_id: str = "page_id", url: str = "url", pag
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "page"):
-            split = [split_page(p or "") for p in part.column(2).to_pylist()]
-            marked = [inside is not None or not other for inside, other in split]
-            texts = [other if inside is None else inside for inside, other in split]
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string()), pa.array(marked, pa.bool_())], ["id", "url", "text", "marked"])
+            notices: list[list[str]] = [[] for _ in range(part.num_rows)]
+            split = [split_page(p or "", lines) for p, lines in zip(part.column(2).to_pylist(), notices, strict=True)]
+            # Shorter lines hold no run.
+            notices = [[line for line in lines if line.count(" ") >= RUN - 1] for lines in notices]
+            texts = [pa.array([inside or "" for inside, _ in split], pa.string()), pa.array([other for _, other in split], pa.string())]
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *texts, pa.array(notices, pa.list_(pa.string()))], ["id", "url", "article", "text", "notices"])
 
     narrow = pages.select(F.col(page_id).alias("id"), F.col(url).cast("string").alias("url"), F.col(page).alias("page"))
-    split = saved(narrow.mapInArrow(run, f"id {kind}, url string, text string, marked boolean"), "page_parts")
-    unmarked = split.where("NOT marked").withColumn("host", F.lower(F.coalesce(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1), F.lit(""))))
-    unmarked = unmarked.select("id", "url", "text", "host", F.xxhash64("host", "text").alias("page"))
+    split = saved(narrow.mapInArrow(run, f"id {kind}, url string, article string, text string, notices array<string>"), "page_parts")
+    host = F.lower(F.coalesce(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1), F.lit(""))).alias("host")
+    left_open = split.where("text <> ''").select("id", "url", "article", "text", host).withColumn("page", F.xxhash64("host", "text", "article"))
+    notices = split.select(host, F.explode("notices").alias("text")).distinct().select(F.xxhash64("host", "text", F.lit("notice")).alias("page"), "host", "text")
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
-            rows = zip(*(part.column(k).to_pylist() for k in (2, 3, 4)), strict=True)
-            texts = [own_text(t, np.array(starts or [], np.int64), set(lines or ())) for t, starts, lines in rows]
+            rows = zip(*(part.column(k).to_pylist() for k in (2, 3, 4, 5)), strict=True)
+            texts = [f"{own_text(t, np.array(starts or [], np.int64), set(lines or ()))} {article}".strip(" ") for article, t, starts, lines in rows]
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string())], ["id", "url", "text"])
 
-    found = unmarked.join(repeated_runs(unmarked), "page", "left").join(repeated_lines(unmarked), "page", "left")
-    found = found.select("id", "url", "text", "starts", "lines")
-    decided = found.mapInArrow(decide, f"id {kind}, url string, text string")
-    return split.where("marked").select("id", "url", "text").union(decided).toDF(page_id, "url", "text")
+    runs = repeated_runs(left_open.select("page", "host", "text").union(notices))
+    found = left_open.join(runs, "page", "left").join(repeated_lines(left_open), "page", "left")
+    decided = found.select("id", "url", "article", "text", "starts", "lines").mapInArrow(decide, f"id {kind}, url string, text string")
+    return split.where("text = ''").select("id", "url", "article").union(decided).toDF(page_id, "url", "text")
 
 
 def page_texts_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -111,3 +111,24 @@ def test_short_menus_of_a_host(spark):
     pages = [(i, f"http://h/{i}", f"<ul><li>Home<li>News</ul><div>Home News Sport</div><p>Story {i}<p>Sport") for i in range(6)] + [(9, "http://g/", "<div>Home News Sport</div>")]
     got = {r.page_id: r.text for r in P.page_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert got == {**{i: f"Story {i}" for i in range(6)}, 9: "Home News Sport"}
+
+
+def test_pages_with_and_without_article_are_compared(spark):
+    """The notices are made up for the test."""
+    notice = "We use cookies to make this site better for all readers"
+    rows = [(i, f"http://h/{i}", f"<h1>The Daily Site</h1><h1>Headline {i}</h1><p>Lead {i}<article><p>Body {i}<p>{notice}</article><div class=cookie-notice>{notice}</div>") for i in range(3)]
+    rows += [(3, "http://h/3", f"<div>{notice}</div><p>A page without an article"), (4, "http://g/4", f"<div>{notice}</div><p>Another host")]
+    rows += [(5 + i, f"http://h/{5 + i}", f"<h1>The Daily Site</h1><article>Body {5 + i}</article>") for i in range(2)]
+    got = {r.page_id: r.text for r in P.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    want = {i: f"Headline {i} Lead {i} Body {i} {notice}" for i in range(3)}
+    assert got == {**want, 3: "A page without an article", 4: f"{notice} Another host", 5: "Body 5", 6: "Body 6"}
+
+
+def test_text_beside_the_article():
+    page = """<h1>Site</h1><p>Menu<h1>Headline</h1><p>Lead<article>Body</article><p>after<footer>All rights <b>reserved</b><a href=x>Other story</a></footer>
+    <aside>teaser<p class=ad>in it</aside><form>Sign up</form>"""
+    notices = []
+    assert P.split_page(page, notices) == ("Body", "Headline\nLead")
+    assert notices == ["All rights reserved", "Sign up"]
+    assert P.split_page("<h1>Site</h1><p>Menu<article><div><h2>Headline</h2></div>Body</article>") == ("Headline Body", "")
+    assert P.split_page("<h1>Headline</h1><article>Body<h2>Part</h2>more</article>") == ("Body Part more", "Headline")
